@@ -1,0 +1,35 @@
+"""Joins against small derived tables, broadcast only behind a row-count check."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a derived lookup table may have to be broadcast.
+# The lookups joined here (per-file headers, per-batch watermarks, category
+# ids) are a few columns wide, so this bounds a broadcast to a few tens of MB.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def lookup_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``big`` to a derived lookup table.
+
+    The lookup is persisted and counted first, so its plan runs once.  Up to
+    ``row_limit`` rows it is broadcast and the big side is not shuffled at
+    all; beyond that the join is left to the planner, which shuffles both
+    sides on the keys and lets AQE split skewed partitions.  A lost executor
+    only drops cached blocks, which Spark recomputes from the plan.
+    """
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if small.count() <= row_limit:
+        small = F.broadcast(small)
+    return big.join(small, list(on), how)
