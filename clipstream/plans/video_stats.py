@@ -7,11 +7,14 @@ skip the de-duplicating shuffle; sums, counts and means do not.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstream.functions import bracket_line, epoch_ms, labelled_line
 from clipstream.operators.aggregates import floored_max, mean, total
+from clipstream.operators.custom import accumulate_by_group, combine_by_key
 from clipstream.sources.tables import VIDEO_STATS, first_stat_rows, read_table
 
 
@@ -219,3 +222,47 @@ SINK_TAP_SQL = """
 SELECT category_id, sum_views,
        'PERSISTENT AGGREGATE RESULTS: [' || CAST(category_id AS VARCHAR) || ', ' || CAST(sum_views AS VARCHAR) || ']' AS line
 FROM (""" + SUM_VIEWS_BY_CATEGORY_SQL + ")"
+
+
+def _larger(a: int, b: int) -> int:
+    return a if a >= b else b
+
+
+def combiner_aggregate(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-floored maximum of likes per category, run as a user-supplied combiner.
+
+    ``init`` takes likes as a 64-bit integer, ``combine`` keeps the larger and
+    ``zero`` is 0, so the result equals ``max_likes_by_category``.
+    """
+    rows = _counted(spark, root, "category_id", "likes")
+    return combine_by_key(
+        rows, ["category_id"], "likes",
+        init=int, combine=_larger, zero=lambda: 0,
+        result_name="max_likes", result_type="bigint",
+    )
+
+
+COMBINER_AGGREGATE_SQL = MAX_LIKES_BY_CATEGORY_SQL
+
+
+def _add_numeric_text(state: int, row) -> int:
+    """Accumulator step of the demo: add the views field's decimal text read as a 64-bit integer."""
+    v = row.views
+    if v is None or v != v:
+        return state
+    text = str(int(v))
+    return state + int(text) if re.fullmatch(r"[+-]?[0-9]+", text) else state
+
+
+def accumulator_aggregate(spark: SparkSession, root: str) -> DataFrame:
+    """Views per (batch, shard, category) folded by a user accumulator with no merge step."""
+    rows = _counted(spark, root, "category_id", "views")
+    rows = rows.select(*batch_and_shard(), "category_id", "views")
+    return accumulate_by_group(
+        rows, ["batch_id", "shard", "category_id"],
+        init=lambda: 0, aggregate=_add_numeric_text, complete=lambda s: s,
+        result_name="sum_views", result_type="bigint",
+    )
+
+
+ACCUMULATOR_AGGREGATE_SQL = PARTITION_SUM_VIEWS_SQL

@@ -39,3 +39,25 @@ def test_max_likes_floor_and_overflow(spark):
         for r in first_stat_rows(df).groupBy("category_id").agg(floored_max("likes").alias("m"), total("views").alias("s")).collect()
     }
     assert out == {10: (0, 5_000_000_001), 11: (7, 2), 12: (0, 0)}
+
+
+def test_user_combiner_and_accumulator_match_builtins(spark, sf01):
+    assert_same(vs.combiner_aggregate(spark, sf01), sf01, vs.COMBINER_AGGREGATE_SQL)
+    assert_same(vs.accumulator_aggregate(spark, sf01), sf01, vs.ACCUMULATOR_AGGREGATE_SQL)
+
+
+def test_combiner_does_not_depend_on_partitioning(spark):
+    from clipstream.operators.custom import combine_by_key
+
+    rows = [(k % 3 if k % 7 else None, v) for k, v in enumerate([5, -2, None, 9, 1, 4, -8, 3, None, 7] * 20)]
+    df = spark.createDataFrame(rows, "k int, v long")
+    results = []
+    for n in (1, 4, 9):
+        out = combine_by_key(df.repartition(n), ["k"], "v", init=int, combine=lambda a, b: a + b, zero=lambda: 0,
+                             result_name="s")
+        results.append(sorted(out.collect(), key=lambda r: (r.k is None, r.k)))
+    assert results[0] == results[1] == results[2]
+    expected = {}
+    for k, v in rows:
+        expected[k] = expected.get(k, 0) + (v or 0)
+    assert {r.k: r.s for r in results[0]} == expected
