@@ -13,8 +13,9 @@ Four extension points, each mapped onto Spark so that data stays partitioned:
 * ``apply_to_frames``: a function from a trailing frame's sorted events to one
   row; the frames themselves are built by the JVM window operator.
 
-The Python calls run inside Arrow-batched ``mapInPandas`` / ``applyInPandas``
-tasks; built-in operators in this package never go through them.
+The Python calls run inside Arrow-batched ``mapInPandas``, ``mapInArrow`` and
+``applyInPandas`` tasks; built-in operators in this package never go through
+them.
 """
 
 from __future__ import annotations
@@ -23,9 +24,13 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType, _parse_datatype_string
 
 # A task emits its partials early once it holds this many distinct keys, which
@@ -67,7 +72,6 @@ def combine_by_key(
     key_fields = [df.schema[k] for k in keys]
     partial_schema = StructType([*key_fields, StructField("_partial", rtype, True)])
     out_schema = StructType([*key_fields, StructField(result_name, rtype, True)])
-    nkeys = len(keys)
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[tuple, Any] = {}
@@ -97,7 +101,7 @@ def combine_by_key(
         for p in pdf["_partial"].tolist():
             if not _is_missing(p):
                 result = combine(result, _plain(p))
-        row = [pdf[k].iloc[0] for k in keys[:nkeys]]
+        row = [pdf[k].iloc[0] for k in keys]
         return pd.DataFrame([(*row, result)], columns=[*keys, result_name])
 
     partial = df.select(*keys, value).mapInPandas(partials, partial_schema)
@@ -177,20 +181,29 @@ def apply_to_frames(
 
     ``frame`` is an array-of-struct column of the row's frame, already sorted;
     ``fn`` receives it as a pandas DataFrame and returns a dict of the fields
-    of ``schema``.
+    of ``schema``.  Each Arrow batch's frames are flattened into one pandas
+    DataFrame once, and every call gets a zero-copy slice of it.
     """
     out_schema = _as_type(schema)
     keep = list(keep)
     fields = [f.name for f in out_schema.fields]
     result_fields = [f for f in fields if f not in keep]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for i, events in enumerate(pdf[frame].tolist()):
-                frame_pdf = pd.DataFrame(list(events))
-                result = fn(frame_pdf)
-                out.append([*(pdf[k].iloc[i] for k in keep), *(_plain(result[f]) for f in result_fields)])
-            yield pd.DataFrame(out, columns=[*keep, *result_fields])
-
-    return df.select(*keep, F.col(frame)).mapInPandas(run, out_schema)
+    arrow_schema = to_arrow_schema(out_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rb in batches:
+            frames = rb.column(rb.schema.get_field_index(frame))
+            lengths = pc.fill_null(pc.list_value_length(frames), 0).to_numpy(zero_copy_only=False)
+            starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]) if len(lengths) else lengths
+            events = pc.list_flatten(frames)
+            flat = pa.Table.from_arrays(events.flatten(), names=[f.name for f in events.type]).to_pandas()
+            kept = {k: rb.column(rb.schema.get_field_index(k)).to_pylist() for k in keep}
+            results = {f: [] for f in result_fields}
+            for i in range(rb.num_rows):
+                out = fn(flat.iloc[starts[i]: starts[i] + lengths[i]])
+                for f in result_fields:
+                    results[f].append(_plain(out[f]))
+            columns = {**kept, **results}
+            yield pa.RecordBatch.from_pydict({f: columns[f] for f in fields}, schema=arrow_schema)
+
+    return df.select(*keep, F.col(frame)).mapInArrow(run, out_schema)
