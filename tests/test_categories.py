@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from clipstream.plans import categories as cat
+from tests.conftest import data_root
 from tests.oracle import assert_same
 
 CASES = [
@@ -17,8 +18,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_duckdb(spark, sf01, query, sql):
-    assert_same(query(spark, sf01), sf01, sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_duckdb(spark, scale, query, sql):
+    root = os.path.join(data_root(), scale)
+    assert_same(query(spark, root), root, sql)
 
 
 def _accepted_docs(root):

@@ -1,9 +1,12 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from clipstream.operators.windows import trailing_extent
 from clipstream.plans import operations as ops
 from clipstream.plans import trailing as tr
+from tests.conftest import data_root
 from tests.oracle import assert_same
 
 CASES = [
@@ -26,8 +29,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_duckdb(spark, sf01, query, sql):
-    assert_same(query(spark, sf01), sf01, sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_duckdb(spark, scale, query, sql):
+    root = os.path.join(data_root(), scale)
+    assert_same(query(spark, root), root, sql)
 
 
 # Operations fixture: zero filtered, rows exactly 5 s apart, a tie, a gap longer than the window.
