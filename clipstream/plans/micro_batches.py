@@ -293,6 +293,11 @@ FROM counts UNPIVOT (violations FOR rule IN (replay, null_operation, out_of_rang
 # ---------------------------------------------------------------- landing files, one per batch
 
 
+def file_scan_blocks(spark: SparkSession) -> int:
+    """Blocks for scans ordered by file: one batch per file grows with the data, so the scan is split."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def accepted_landing_rows(spark: SparkSession, root: str) -> DataFrame:
     """The ingest's accepted rows; each file is one micro-batch, in file_path order."""
     return landing.accepted_videos(landing_lines(spark, root))
@@ -301,13 +306,17 @@ def accepted_landing_rows(spark: SparkSession, root: str) -> DataFrame:
 def csv_total_views_job(spark: SparkSession, root: str) -> DataFrame:
     """Per file and touched category: the running total of views over this and earlier files."""
     rows = accepted_landing_rows(spark, root)
-    return running_changelog(rows, FILE_BATCH, ["category_id"], "views", "sum_views", how="sum")
+    return running_changelog(
+        rows, FILE_BATCH, ["category_id"], "views", "sum_views", how="sum", blocks=file_scan_blocks(spark)
+    )
 
 
 def csv_max_likes_job(spark: SparkSession, root: str) -> DataFrame:
     """Per file and touched category: the running maximum of likes, floored at zero."""
     rows = accepted_landing_rows(spark, root)
-    return running_changelog(rows, FILE_BATCH, ["category_id"], "likes", "max_likes", how="max", floor=0)
+    return running_changelog(
+        rows, FILE_BATCH, ["category_id"], "likes", "max_likes", how="max", floor=0, blocks=file_scan_blocks(spark)
+    )
 
 
 def csv_batch_views_job(spark: SparkSession, root: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
@@ -319,7 +328,7 @@ def csv_batch_views_job(spark: SparkSession, root: str, shards: int = DEFAULT_SH
 def csv_peak_views_job(spark: SparkSession, root: str, category: int = 10) -> DataFrame:
     """Per accepted landing row of one category: the largest views over ten seconds of publish time."""
     rows = accepted_landing_rows(spark, root).where(F.col("category_id") == F.lit(category))
-    accepted = flag_late(rows, FILE_BATCH, "publish_time", 0).where(~F.col("late"))
+    accepted = flag_late(rows, FILE_BATCH, "publish_time", 0, blocks=file_scan_blocks(spark)).where(~F.col("late"))
     out = trailing_max(accepted.withColumn("t", F.col("publish_time")), ["category_id"], MAX_WINDOW_MS)
     return out.select("file_path", "line_no", "category_id", F.col("max_views").cast("int"), "begin_ms", "end_ms")
 
