@@ -10,11 +10,12 @@ Four extension points, each mapped onto Spark so that data stays partitioned:
   ``complete`` and no merge step.  Rows are hash-partitioned and sorted by the
   group key, then folded as a stream, so a group is never held in memory.
 * ``flat_map_rows``: a function from one row to zero or more rows.
-* ``apply_to_frames``: a function from a trailing frame's sorted events to one
-  row; the frames themselves are built by the JVM window operator.
+* ``apply_to_trailing_frames``: a function from a trailing frame's sorted
+  events to one row; Spark sorts the events by time bucket, and one pass per
+  partition hands each frame over as array slices of its bucket.
 
-The Python calls run inside Arrow-batched ``mapInPandas``, ``mapInArrow`` and
-``applyInPandas`` tasks; built-in operators in this package never go through
+The Python calls run inside Arrow-batched ``mapInPandas`` and ``applyInPandas``
+tasks; built-in operators in this package never go through
 them.
 """
 
@@ -26,13 +27,12 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType, _parse_datatype_string
 
+from clipstream.operators.windows import DEFAULT_BUCKET_MS
+
 # A task emits its partials early once it holds this many distinct keys, which
 # bounds its memory; the merge step accepts any number of partials per key.
 PARTIAL_FLUSH_KEYS = 100_000
@@ -170,40 +170,97 @@ def flat_map_rows(
     return df.mapInPandas(run, out_schema)
 
 
-def apply_to_frames(
+def _group_starts(pdf: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
+    """Row positions where a new group (a change in any of ``cols``) begins, 0 included."""
+    n = len(pdf)
+    change = np.zeros(n, dtype=bool)
+    if n:
+        change[0] = True
+    for c in cols:
+        a = pdf[c].to_numpy()
+        if n > 1:
+            missing = pd.isna(a)
+            differs = a[1:] != a[:-1]
+            change[1:] |= np.where(missing[1:] & missing[:-1], False, differs | (missing[1:] != missing[:-1]))
+    return np.nonzero(change)[0]
+
+
+def apply_to_trailing_frames(
     df: DataFrame,
-    frame: str,
-    fn: Callable[[pd.DataFrame], dict],
+    *,
+    time_ms: str,
+    length_ms: int,
+    order: Sequence[str],
+    fn: Callable[[dict[str, np.ndarray]], dict],
     schema: StructType | str,
     keep: Sequence[str] = (),
+    keys: Sequence[str] = (),
+    bucket_ms: int | None = None,
 ) -> DataFrame:
-    """One output row per input row: ``keep`` columns plus ``fn(frame events)``.
-
-    ``frame`` is an array-of-struct column of the row's frame, already sorted;
-    ``fn`` receives it as a pandas DataFrame and returns a dict of the fields
-    of ``schema``.  Each Arrow batch's frames are flattened into one pandas
-    DataFrame once, and every call gets a zero-copy slice of it.
+    """One output row per event: ``keep`` columns plus ``fn(frame)`` over its trailing frame.
+
+    The frame of an event at ``t`` holds the events of the same ``keys`` with
+    times in ``(t - L, t]``, sorted by ``order`` (which starts with the time
+    column).  ``fn`` receives it as a mapping from column name to a NumPy array
+    (views, no copies) and returns a dict of the fields of ``schema`` that are
+    not in ``keep``.
+
+    Events are copied into the time buckets whose frames can contain them (as
+    in the window operator), Spark sorts every partition by (keys, bucket,
+    order), and one pass per partition folds the sorted stream group by group:
+    a frame is a binary-searched slice of its group, and memory holds one group
+    (one bucket of events) and one Arrow batch at a time.
     """
+    if list(order)[:1] != [time_ms]:
+        raise ValueError("order must start with the time column")
     out_schema = _as_type(schema)
-    keep = list(keep)
+    keep, keys, order = list(keep), list(keys), list(order)
     fields = [f.name for f in out_schema.fields]
     result_fields = [f for f in fields if f not in keep]
-    arrow_schema = to_arrow_schema(out_schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rb in batches:
-            frames = rb.column(rb.schema.get_field_index(frame))
-            lengths = pc.fill_null(pc.list_value_length(frames), 0).to_numpy(zero_copy_only=False)
-            starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]) if len(lengths) else lengths
-            events = pc.list_flatten(frames)
-            flat = pa.Table.from_arrays(events.flatten(), names=[f.name for f in events.type]).to_pandas()
-            kept = {k: rb.column(rb.schema.get_field_index(k)).to_pylist() for k in keep}
-            results = {f: [] for f in result_fields}
-            for i in range(rb.num_rows):
-                out = fn(flat.iloc[starts[i]: starts[i] + lengths[i]])
-                for f in result_fields:
-                    results[f].append(_plain(out[f]))
-            columns = {**kept, **results}
-            yield pa.RecordBatch.from_pydict({f: columns[f] for f in fields}, schema=arrow_schema)
-
-    return df.select(*keep, F.col(frame)).mapInArrow(run, out_schema)
+    width = max(bucket_ms or DEFAULT_BUCKET_MS, length_ms)
+    t = F.col(time_ms)
+    copies = (
+        df.where(t.isNotNull())
+        .withColumn("_home", F.floor(t / F.lit(width)).cast("bigint"))
+        .withColumn("_bucket", F.explode(F.sequence(F.col("_home"), F.floor((t + F.lit(length_ms - 1)) / F.lit(width)).cast("bigint"))))
+    )
+    group_cols = [*keys, "_bucket"]
+    ordered = copies.repartition(*[F.col(c) for c in group_cols]).sortWithinPartitions(*group_cols, *order)
+
+    def frames_of(group: pd.DataFrame, out: dict) -> None:
+        arrays = {c: group[c].to_numpy() for c in group.columns if c not in ("_home", "_bucket")}
+        times = arrays[time_ms]
+        lo = np.searchsorted(times, times - length_ms, side="right")
+        hi = np.searchsorted(times, times, side="right")
+        home = np.nonzero(group["_home"].to_numpy() == group["_bucket"].to_numpy())[0]
+        for i in home:
+            frame = {c: a[lo[i]: hi[i]] for c, a in arrays.items()}
+            result = fn(frame)
+            for k in keep:
+                out[k].append(_plain(arrays[k][i]))
+            for f in result_fields:
+                out[f].append(_plain(result[f]))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending: list[pd.DataFrame] = []
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            out = {f: [] for f in fields}
+            if pending:
+                pdf = pd.concat([*pending, pdf], ignore_index=True)
+                pending = []
+            starts = _group_starts(pdf, group_cols)
+            bounds = [*starts.tolist(), len(pdf)]
+            for a, b in zip(bounds[:-2], bounds[1:-1]):
+                frames_of(pdf.iloc[a:b], out)
+            pending.append(pdf.iloc[bounds[-2]:])
+            if out[fields[0]]:
+                yield pd.DataFrame(out, columns=fields)
+        if pending:
+            out = {f: [] for f in fields}
+            frames_of(pd.concat(pending, ignore_index=True), out)
+            if out[fields[0]]:
+                yield pd.DataFrame(out, columns=fields)
+
+    return ordered.mapInPandas(run, out_schema)

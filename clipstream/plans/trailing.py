@@ -9,12 +9,11 @@ many tasks by time.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstream.functions import epoch_ms
-from clipstream.operators.custom import apply_to_frames
+from clipstream.operators.custom import apply_to_trailing_frames
 from clipstream.operators.windows import trailing_extent, trailing_window
 from clipstream.plans.operations import DEFAULT_SEED, generate_bounded_int, generate_constant, keep_positive
 from clipstream.sources.tables import INT_READINGS, OPERATIONS, VIDEO_STATS, first_arrivals, first_stat_rows, read_table
@@ -130,23 +129,24 @@ WINDOW w AS (ORDER BY ts_ms RANGE BETWEEN 4999 PRECEDING AND CURRENT ROW)
 """
 
 
-def sum_first_last(frame: pd.DataFrame) -> dict:
+def sum_first_last(frame) -> dict:
     """Frame function of the demo: sum of operation, first and last event time of the sorted frame."""
     return {
         "sum_of_operations": int(frame["operation"].sum()),
-        "begin_ms": int(frame["ts_ms"].iloc[0]),
-        "end_ms": int(frame["ts_ms"].iloc[-1]),
+        "begin_ms": int(frame["ts_ms"][0]),
+        "end_ms": int(frame["ts_ms"][-1]),
     }
 
 
 def window_function(spark: SparkSession, root: str) -> DataFrame:
     """A user function applied to every trailing five-second frame of positive operations."""
-    frames = frame_events(positive_events(spark, root))
-    return apply_to_frames(
-        frames,
-        "frame",
-        sum_first_last,
-        "op_id bigint, sum_of_operations bigint, begin_ms bigint, end_ms bigint",
+    return apply_to_trailing_frames(
+        positive_events(spark, root),
+        time_ms="ts_ms",
+        length_ms=SUM_WINDOW_MS,
+        order=["ts_ms", "arrived_at", "op_id"],
+        fn=sum_first_last,
+        schema="op_id bigint, sum_of_operations bigint, begin_ms bigint, end_ms bigint",
         keep=["op_id"],
     )
 

@@ -103,3 +103,27 @@ def test_stamp_arrival_time_within_run(spark, sf01):
     rows = ops.stamp_arrival_time(spark, sf01).collect()
     end = int(time.time() * 1000) + 1
     assert rows and all(start <= r.processed_ms <= end for r in rows)
+
+
+@pytest.mark.parametrize("batch_rows", [3, 10000])
+def test_frame_function_across_arrow_batches(spark, batch_rows):
+    from clipstream.operators.custom import apply_to_trailing_frames
+
+    # Made-up keyed events with ties, a null key and gaps, spread over several buckets.
+    rows = [(k, i, (i * 37) % 23000, (i % 9) - 2) for i, k in enumerate(["a", "b", None] * 40)]
+    df = spark.createDataFrame(rows, "k string, id long, ts long, v long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    try:
+        out = apply_to_trailing_frames(
+            df, time_ms="ts", length_ms=5000, order=["ts", "id"], keys=["k"], bucket_ms=6000,
+            fn=lambda f: {"s": int(f["v"].sum()), "first": int(f["id"][0])},
+            schema="id long, s long, first long", keep=["id"],
+        )
+        got = {r.id: (r.s, r.first) for r in out.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = {}
+    for k, i, ts, _ in rows:
+        frame = sorted((t2, i2, v2) for k2, i2, t2, v2 in rows if k2 == k and ts - 5000 < t2 <= ts)
+        expected[i] = (sum(x[2] for x in frame), frame[0][1])
+    assert got == expected
