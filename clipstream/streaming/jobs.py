@@ -183,8 +183,12 @@ def trailing_window_job(
     late_path: str | None = None,
     line: Callable[[DataFrame], DataFrame] | None = None,
     lines_path: str | None = None,
+    tag: str | None = None,
 ) -> StreamingQuery:
-    """Per accepted event, the trailing aggregate; late events go to a quarantine folder."""
+    """Per accepted event, the trailing aggregate; late events go to a quarantine folder.
+
+    ``tag`` adds a ``source`` column naming the producing component to the results.
+    """
     results = trailing_stream(
         events, time_ms=time_ms, value=value, length_ms=length_ms, how=how, keys=keys, ids=ids, lag_ms=lag_ms
     )
@@ -193,6 +197,8 @@ def trailing_window_job(
         batch = batch.persist()
         try:
             ok = batch.where(~F.col("late")).drop("late", "watermark_ms")
+            if tag is not None:
+                ok = ok.withColumn("source", F.lit(tag))
             _write_batch(ok, out_path, batch_id)
             if late_path is not None:
                 _write_batch(batch.where(F.col("late")).drop("late", "value", "begin_ms"), late_path, batch_id)

@@ -166,3 +166,44 @@ def test_dedup_stream_emits_each_id_once(spark, sf001, scratch):
     jobs.run_available(q)
     out = spark.read.parquet(f"{scratch}/out")
     assert out.count() == out.select("op_id").distinct().count() == ops.op_id.nunique()
+
+
+def test_number_window_stream_drops_replays_and_reports_late(spark, scratch):
+    from clipstream.streaming import video_jobs
+
+    frames = []
+    for f in _f3_frames():
+        f = f.drop(columns=["wave"]).assign(task_id=1)
+        f["arrived_at"] = pd.to_datetime(f["ts_ms"], unit="ms", utc=True)
+        frames.append(f[["op_id", "task_id", "operation", "ts_ms", "arrived_at"]].astype({"task_id": "int32"}))
+    frames.insert(2, frames[1].iloc[:1].copy())  # made-up replay of the first row of batch 1
+    src = f"{scratch}/ops"
+    stage_parquet(spark, frames, src)
+    q = video_jobs.number_window_stream(spark, src, f"{scratch}/out", f"{scratch}/late", f"{scratch}/ckpt")
+    jobs.run_available(q)
+    out = spark.read.parquet(f"{scratch}/out")
+    got = sorted((r.value, r.begin_ms, r.end_ms) for r in out.collect())
+    assert got == sorted([(5, 1000, 1000), (12, 1000, 3000), (9, 3000, 6000), (13, 3000, 7000),
+                          (10, 6000, 8000), (10, 6000, 8000), (6, 20000, 20000)])
+    assert {r.source for r in out.collect()} == {"number_window"}
+    assert [r.end_ms for r in spark.read.parquet(f"{scratch}/late").collect()] == [2500]
+
+
+def test_csv_peak_views_stream_equals_batch_rules(spark, sf01, scratch):
+    from clipstream.streaming import video_jobs
+
+    files = _landing_files(sf01)
+    # A made-up last file whose far-future row moves the watermark past every real row.
+    files.append(("landing/ZZ/9999-12-31/flush.csv", ["category_id,views,likes,publish_time",
+                                                      "10,1,1,2100-01-01T00:00:00.000Z"]))
+    src = f"{scratch}/landing"
+    stage_text_files(files, src)
+    q = video_jobs.csv_peak_views_stream(spark, src, f"{scratch}/out", f"{scratch}/lines", f"{scratch}/ckpt")
+    jobs.run_available(q)
+    got = sorted((r.file_path, r.line_no, r.value, r.begin_ms, r.end_ms)
+                 for r in spark.read.parquet(f"{scratch}/out").collect())
+    want = sorted((r.file_path, r.line_no, r.max_views, r.begin_ms, r.end_ms)
+                  for r in mb.csv_peak_views_job(spark, sf01).collect())
+    assert got == want
+    lines = spark.read.parquet(f"{scratch}/lines").collect()
+    assert len(lines) == len(got) and all(r.line.startswith("[10, ") for r in lines)
