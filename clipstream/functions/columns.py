@@ -38,9 +38,23 @@ def strict_long(text: Column | str) -> Column:
 
 
 def epoch_ms_from_text(text: Column | str) -> Column:
-    """Epoch milliseconds from the first 23 characters of a publish-time text, or null."""
+    """Epoch milliseconds from the first 23 characters of a publish-time text, or null.
+
+    The text is read as UTC whatever the session time zone: a zero offset is
+    appended to the 23 characters before parsing.
+    """
     head = F.substring(_col(text), 1, PUBLISH_TIME_WIDTH)
-    return F.unix_millis(F.try_to_timestamp(head, F.lit(PUBLISH_TIME_FORMAT)))
+    return F.unix_millis(F.try_to_timestamp(F.concat(head, F.lit("Z")), F.lit(PUBLISH_TIME_FORMAT + "X")))
+
+
+def utc_floor(ts: Column | str, seconds: int) -> Column:
+    """Start of the UTC-aligned period of ``seconds`` holding ``ts`` (an hour: 3600), as a timestamp.
+
+    Computed on epoch seconds, so batch boundaries do not move with the
+    session time zone.
+    """
+    secs = F.unix_seconds(_col(ts))
+    return F.timestamp_seconds(F.floor(secs / F.lit(seconds)) * F.lit(seconds))
 
 
 def epoch_ms(ts: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clipstream.functions import epoch_ms
+from clipstream.functions import epoch_ms, utc_floor
 from clipstream.operators.joins import lookup_join
 from clipstream.operators.micro_batch import batch_watermarks, first_arrival, flag_late, running_changelog
 from clipstream.plans.landing import landing_lines
@@ -39,7 +39,7 @@ def stats_stream(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     """First arrival of each stat_id with its hourly micro-batch."""
     stats = read_table(spark, root, VIDEO_STATS, "stat_id", "ingested_at", *columns)
     first = first_arrival(stats, "stat_id", "ingested_at")
-    return first.withColumn(STATS_BATCH, F.date_trunc("hour", "ingested_at"))
+    return first.withColumn(STATS_BATCH, utc_floor("ingested_at", 3600))
 
 
 def total_views_job(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +161,7 @@ def operations_stream(spark: SparkSession, root: str) -> DataFrame:
     """First arrival of each op_id with its one-minute micro-batch."""
     ops = read_table(spark, root, OPERATIONS, "op_id", "task_id", "operation", "ts_ms", "arrived_at")
     first = first_arrival(ops, "op_id", "arrived_at")
-    return first.withColumn(OPS_BATCH, F.date_trunc("minute", "arrived_at"))
+    return first.withColumn(OPS_BATCH, utc_floor("arrived_at", 60))
 
 
 def flagged_operations(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +208,7 @@ SELECT op_id, ts_ms, arrived_at, CAST(watermark_ms AS BIGINT) AS watermark_ms FR
 def watermark_progress(spark: SparkSession, root: str) -> DataFrame:
     """Per minute batch: rows received, kept and late, the largest kept time and the watermark in force."""
     raw = read_table(spark, root, OPERATIONS, "arrived_at").groupBy(
-        F.date_trunc("minute", "arrived_at").alias(OPS_BATCH)
+        utc_floor("arrived_at", 60).alias(OPS_BATCH)
     ).agg(F.count(F.lit(1)).alias("rows_in"))
     kept = flagged_operations(spark, root).groupBy(OPS_BATCH).agg(
         F.count(F.lit(1)).alias("kept_rows"),
@@ -259,7 +259,7 @@ def operations_validation_report(spark: SparkSession, root: str) -> DataFrame:
     per_id = ops.groupBy("op_id").agg(
         F.count(F.lit(1)).alias("_copies"), F.min(F.struct("arrived_at", "operation", "ts_ms")).alias("_f")
     ).select("op_id", "_copies", "_f.*")
-    per_id = per_id.withColumn(OPS_BATCH, F.date_trunc("minute", "arrived_at"))
+    per_id = per_id.withColumn(OPS_BATCH, utc_floor("arrived_at", 60))
     op = F.col("operation")
     marks = batch_watermarks(per_id, OPS_BATCH, "ts_ms", OPERATIONS_LAG_MS, kept=op > 0).drop("_batch_max_ms")
     flagged = lookup_join(per_id, marks, [OPS_BATCH], how="left")
