@@ -207,3 +207,21 @@ def test_csv_peak_views_stream_equals_batch_rules(spark, sf01, scratch):
     assert got == want
     lines = spark.read.parquet(f"{scratch}/lines").collect()
     assert len(lines) == len(got) and all(r.line.startswith("[10, ") for r in lines)
+
+
+def test_title_feed_stream_matches_batch_feed(spark, sf01, scratch):
+    from clipstream.plans import categories as cat
+    from clipstream.streaming import video_jobs
+
+    doc = cat.default_document(cat.documents(spark, sf01))
+    q = video_jobs.title_feed_stream(spark, doc, f"{scratch}/feed", f"{scratch}/ckpt", rows_per_batch=40)
+    deadline = time.time() + 90
+    try:
+        while time.time() < deadline and sum(p["numInputRows"] for p in q.recentProgress) < 120:
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    got = spark.read.parquet(f"{scratch}/feed")
+    seqs = got.agg(F.max("seq")).collect()[0][0]
+    want = cat.title_feed_job(spark, sf01, ticks=seqs + 1)
+    assert sorted(map(tuple, got.select("seq", "title", "ts_ms", "source").collect())) == sorted(map(tuple, want.collect()))
