@@ -77,3 +77,23 @@ def strict_titles(doc: DataFrame) -> DataFrame:
         F.raise_error(F.concat(F.lit("category document has no items: doc_id="), F.col("doc_id").cast("string"))),
     ).otherwise(titles)
     return parsed.select("doc_id", "fetched_at", checked.alias("titles"))
+
+
+def read_category_files(spark, path: str, strict: bool = True) -> DataFrame:
+    """Category-list files (one multi-line JSON document each) as one row per item, in list order.
+
+    ``strict`` fails the read on any malformed document; otherwise unreadable
+    documents are skipped.  Columns: ``file_path``, ``pos``, ``category_id``,
+    ``title``, ``assignable``.
+    """
+    reader = spark.read.schema(DOCUMENT_SCHEMA).option("multiLine", "true")
+    reader = reader.option("mode", "FAILFAST" if strict else "DROPMALFORMED")
+    docs = reader.json(path).withColumn("file_path", F.col("_metadata.file_path"))
+    exploded = docs.select("file_path", F.posexplode(F.coalesce("items", F.array().cast(f"array<{ITEM_TYPE}>"))).alias("pos", "item"))
+    return exploded.select(
+        "file_path",
+        F.col("pos").cast("int").alias("pos"),
+        F.col("item.id").alias("category_id"),
+        F.col("item.snippet.title").alias("title"),
+        F.col("item.snippet.assignable").alias("assignable"),
+    )

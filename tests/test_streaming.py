@@ -225,3 +225,44 @@ def test_title_feed_stream_matches_batch_feed(spark, sf01, scratch):
     seqs = got.agg(F.max("seq")).collect()[0][0]
     want = cat.title_feed_job(spark, sf01, ticks=seqs + 1)
     assert sorted(map(tuple, got.select("seq", "title", "ts_ms", "source").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_batch_file_readers_match_table_readers(spark, sf01, scratch):
+    from clipstream.sources import category_docs as cd
+
+    files = _landing_files(sf01)
+    stage_text_files(files, f"{scratch}/landing")
+    rows = landing.classified_files(landing.read_landing_files(spark, f"{scratch}/landing"))
+    got = sorted(map(tuple, rows.where("status = 'accepted'").select(*landing.VIDEO_COLUMNS).collect()))
+    assert got == sorted(map(tuple, lp.landing_ingest_job(spark, sf01).collect()))
+
+    from clipstream.plans import categories as cat
+
+    body = cat.default_document(cat.documents(spark, sf01)).collect()[0].body
+    os.makedirs(f"{scratch}/docs")
+    with open(f"{scratch}/docs/us.json", "w", encoding="utf-8") as fh:
+        fh.write(body)
+    items = cd.read_category_files(spark, f"{scratch}/docs").drop("file_path")
+    assert sorted(map(tuple, items.collect())) == sorted(map(tuple, cat.json_items_scan(spark, sf01).collect()))
+    # Made-up malformed document: the strict read fails.
+    with open(f"{scratch}/docs/bad.json", "w", encoding="utf-8") as fh:
+        fh.write('{"items": [ {"id": "1", ')
+    with pytest.raises(Exception):
+        cd.read_category_files(spark, f"{scratch}/docs").collect()
+
+
+def test_constant_generator_stream_sums(spark, scratch):
+    from clipstream.streaming import video_jobs
+
+    q = video_jobs.generated_number_window_stream(spark, f"{scratch}/out", f"{scratch}/ckpt", kind="constant",
+                                                  rows_per_batch=5)
+    deadline = time.time() + 90
+    try:
+        while time.time() < deadline and sum(p["numInputRows"] for p in q.recentProgress) < 40:
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    rows = sorted((r.seq, r.value) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert len(rows) >= 10
+    # One tick per second, constant 10: trailing five-second sums are 10, 20, 30, 40, 50, 50, ...
+    assert [v for _, v in rows[:8]] == [10, 20, 30, 40, 50, 50, 50, 50]
