@@ -266,3 +266,22 @@ def test_constant_generator_stream_sums(spark, scratch):
     assert len(rows) >= 10
     # One tick per second, constant 10: trailing five-second sums are 10, 20, 30, 40, 50, 50, ...
     assert [v for _, v in rows[:8]] == [10, 20, 30, 40, 50, 50, 50, 50]
+
+
+@pytest.mark.parametrize("how", ["sum", "max"])
+def test_state_frame_values_equal_brute_force(how):
+    import random
+
+    import numpy as np
+
+    from clipstream.streaming.trailing_state import _frame_values
+
+    rng = random.Random(3)
+    times = np.array(sorted(rng.randint(0, 40_000) for _ in range(400)), dtype=np.int64)
+    values = np.array([rng.randint(-100, 100) for _ in range(400)], dtype=np.int64)
+    due = sorted(rng.sample(range(400), 120))
+    got = _frame_values(times, values, 5000, how, due)
+    for i, (value, begin) in zip(due, got):
+        frame = [j for j in range(400) if times[i] - 5000 < times[j] <= times[i]]
+        agg = sum(values[j] for j in frame) if how == "sum" else max(values[j] for j in frame)
+        assert (value, begin) == (agg, min(times[j] for j in frame))
