@@ -103,9 +103,15 @@ def checked_stats(stats: DataFrame) -> DataFrame:
 
 
 def stats_clean_split(spark: SparkSession, root: str) -> DataFrame:
-    """Per stat_id: clean or quarantined, with the first failing reason."""
+    """Per stat_id: clean or quarantined, with the first failing reason.
+
+    The reason is decided where each row is read; copies share it, so only
+    ``stat_id`` and the reason cross the de-duplicating shuffle.
+    """
     stats = statistics(spark, root, "stat_id", "category_id", "publish_time", *COUNTERS)
-    return checked_stats(stats).select("stat_id", "status", "reason")
+    reasons = first_stat_rows(stats.select("stat_id", quarantine_reason().alias("reason")))
+    status = F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINED))
+    return reasons.select("stat_id", status.alias("status"), "reason")
 
 
 STATS_CLEAN_SPLIT_SQL = """
@@ -152,38 +158,41 @@ def rule_counts(counts: DataFrame, rules) -> DataFrame:
 def stats_validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Per quality rule, the number of statistics rows breaking it; every rule always present.
 
-    One shuffle on ``stat_id`` counts the copies and keeps one, a broadcast
-    lookup of the known category ids (a few dozen rows) flags unknown ids,
-    and a single global aggregate sums every rule.
+    Every row's rule flags are computed where it is read (the known category
+    ids, a few dozen rows, arrive by broadcast) and packed into one small
+    bitmask, so the de-duplicating shuffle on ``stat_id`` carries two narrow
+    columns instead of the checked fields.  Copies share their values, so a
+    key's first mask is its mask; a global aggregate then sums every bit.
     """
     stats = statistics(
         spark, root, "stat_id", "category_id", "publish_time", "snapshot_time", "ingested_at", "region_code", *COUNTERS
     )
-    per_id = stats.groupBy("stat_id").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        *[F.first(c).alias(c) for c in stats.columns if c != "stat_id"],
-    )
-    per_id = per_id.withColumn("_id_text", F.col("category_id").cast("string"))
     known = known_category_ids(spark, root).withColumnRenamed("_known_id", "_id_text").withColumn("_known", F.lit(True))
-    flagged = lookup_join(per_id, known, ["_id_text"], how="left")
-
-    def n(cond):
-        return F.sum(F.when(cond, 1).otherwise(0))
-
+    rows = lookup_join(stats.withColumn("_id_text", F.col("category_id").cast("string")), known, ["_id_text"], how="left")
     negative = F.lit(False)
     for c in COUNTERS:
         negative = negative | F.coalesce(F.col(c) < 0, F.lit(False))
-    counts = flagged.agg(
-        F.sum(F.col("_copies") - 1).alias("repeated_stat_id"),
-        n(F.col("category_id").isNull()).alias("null_category"),
-        n(F.col("category_id").isNotNull() & F.col("_known").isNull()).alias("unknown_category"),
-        n(F.col("publish_time").isNull()).alias("null_publish_time"),
-        n(F.col("views").isNull()).alias("null_views"),
-        n(negative).alias("negative_counter"),
-        n(~F.coalesce(F.col("region_code").rlike("^[A-Z]{2}$"), F.lit(False))).alias("bad_region"),
-        n(F.col("ingested_at") > F.col("snapshot_time") + F.expr("INTERVAL 1 HOUR")).alias("late_arrival"),
+    checks = {
+        "null_category": F.col("category_id").isNull(),
+        "unknown_category": F.col("category_id").isNotNull() & F.col("_known").isNull(),
+        "null_publish_time": F.col("publish_time").isNull(),
+        "null_views": F.col("views").isNull(),
+        "negative_counter": negative,
+        "bad_region": ~F.coalesce(F.col("region_code").rlike("^[A-Z]{2}$"), F.lit(False)),
+        "late_arrival": F.coalesce(F.col("ingested_at") > F.col("snapshot_time") + F.expr("INTERVAL 1 HOUR"), F.lit(False)),
+    }
+    mask = sum((F.when(cond, F.lit(1 << bit)).otherwise(F.lit(0)) for bit, cond in enumerate(checks.values())), F.lit(0))
+    per_id = rows.select("stat_id", mask.cast("int").alias("_mask")).groupBy("stat_id").agg(
+        F.count(F.lit(1)).alias("_copies"), F.first("_mask").alias("_mask")
+    )
+    counts = per_id.agg(
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeated_stat_id"),
+        *[
+            F.coalesce(F.sum(F.when((F.col("_mask").bitwiseAND(1 << bit)) != 0, 1).otherwise(0)), F.lit(0)).alias(name)
+            for bit, name in enumerate(checks)
+        ],
     )
-    return rule_counts(counts.fillna(0), STATS_RULES)
+    return rule_counts(counts, STATS_RULES)
 
 
 def category_views_report(spark: SparkSession, root: str, region: str = DEFAULT_REGION) -> DataFrame:
