@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType, _parse_datatype_string
 
-from clipstream.operators.windows import DEFAULT_BUCKET_MS
+from clipstream.operators.windows import DEFAULT_BUCKET_MS, drop_copies_in_buckets
 
 # A task emits its partials early once it holds this many distinct keys, which
 # bounds its memory; the merge step accepts any number of partials per key.
@@ -196,6 +196,7 @@ def apply_to_trailing_frames(
     keep: Sequence[str] = (),
     keys: Sequence[str] = (),
     bucket_ms: int | None = None,
+    dedup_key: str | None = None,
 ) -> DataFrame:
     """One output row per event: ``keep`` columns plus ``fn(frame)`` over its trailing frame.
 
@@ -209,7 +210,8 @@ def apply_to_trailing_frames(
     in the window operator), Spark sorts every partition by (keys, bucket,
     order), and one pass per partition folds the sorted stream group by group:
     a frame is a binary-searched slice of its group, and memory holds one group
-    (one bucket of events) and one Arrow batch at a time.
+    (one bucket of events) and one Arrow batch at a time.  ``dedup_key`` drops
+    re-delivered copies of an id inside that same shuffle.
     """
     if list(order)[:1] != [time_ms]:
         raise ValueError("order must start with the time column")
@@ -225,7 +227,11 @@ def apply_to_trailing_frames(
         .withColumn("_bucket", F.explode(F.sequence(F.col("_home"), F.floor((t + F.lit(length_ms - 1)) / F.lit(width)).cast("bigint"))))
     )
     group_cols = [*keys, "_bucket"]
-    ordered = copies.repartition(*[F.col(c) for c in group_cols]).sortWithinPartitions(*group_cols, *order)
+    if dedup_key is not None:
+        copies = drop_copies_in_buckets(copies, dedup_key, group_cols)
+    else:
+        copies = copies.repartition(*[F.col(c) for c in group_cols])
+    ordered = copies.sortWithinPartitions(*group_cols, *order)
 
     def frames_of(group: pd.DataFrame, out: dict) -> None:
         arrays = {c: group[c].to_numpy() for c in group.columns if c not in ("_home", "_bucket")}

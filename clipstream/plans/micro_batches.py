@@ -90,9 +90,16 @@ FROM batches WHERE category_id IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
-def peak_candidates(spark: SparkSession, root: str, category: int | None = 10) -> DataFrame:
-    """Rows the trailing-max jobs keep, with event time ``t`` and late flags (lag 0)."""
-    rows = stats_stream(spark, root, "category_id", "views", "publish_time").where(
+def peak_candidates(spark: SparkSession, root: str, category: int | None = 10, distinct: bool = True) -> DataFrame:
+    """Rows the trailing-max jobs keep, with event time ``t`` and late flags (lag 0).
+
+    ``distinct=False`` keeps re-delivered copies (identical, so in the same
+    batch with the same flag) for consumers that drop them in their own shuffle.
+    """
+    stats = stats_stream(spark, root, "category_id", "views", "publish_time") if distinct else read_table(
+        spark, root, VIDEO_STATS, "stat_id", "ingested_at", "category_id", "views", "publish_time"
+    ).withColumn(STATS_BATCH, utc_floor("ingested_at", 3600))
+    rows = stats.where(
         F.col("category_id").isNotNull() & F.col("publish_time").isNotNull() & F.col("views").isNotNull()
     )
     if category is not None:
@@ -103,7 +110,7 @@ def peak_candidates(spark: SparkSession, root: str, category: int | None = 10) -
 
 def peak_views_job(spark: SparkSession, root: str, category: int = 10) -> DataFrame:
     """Per accepted row of one category: the largest views over ten seconds of publish time."""
-    accepted = peak_candidates(spark, root, category).where(~F.col("late"))
+    accepted = peak_candidates(spark, root, category, distinct=False).where(~F.col("late"))
     out = trailing_max(accepted, ["category_id"], MAX_WINDOW_MS)
     return out.select("stat_id", "category_id", "max_views", "begin_ms", "end_ms")
 
@@ -146,7 +153,7 @@ FROM kept JOIN marks USING (batch_hour) GROUP BY batch_hour
 
 def peak_views_all_categories_stream(spark: SparkSession, root: str) -> DataFrame:
     """Trailing ten-second maximum of views for every category under one shared watermark."""
-    accepted = peak_candidates(spark, root, None).where(~F.col("late"))
+    accepted = peak_candidates(spark, root, None, distinct=False).where(~F.col("late"))
     out = trailing_max(accepted, ["category_id"], MAX_WINDOW_MS)
     return out.select("stat_id", "category_id", "max_views", "begin_ms", "end_ms")
 
@@ -164,14 +171,23 @@ def operations_stream(spark: SparkSession, root: str) -> DataFrame:
     return first.withColumn(OPS_BATCH, utc_floor("arrived_at", 60))
 
 
-def flagged_operations(spark: SparkSession, root: str) -> DataFrame:
-    """Kept operations (first arrival, positive) with their watermark and late flag (lag 1 s)."""
-    return flag_late(keep_positive(operations_stream(spark, root)), OPS_BATCH, "ts_ms", OPERATIONS_LAG_MS)
+def flagged_operations(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
+    """Kept operations (first arrival, positive) with their watermark and late flag (lag 1 s).
+
+    ``distinct=False`` keeps re-delivered copies (identical, so in the same
+    batch with the same flag) for consumers that drop them in their own shuffle.
+    """
+    if distinct:
+        ops = operations_stream(spark, root)
+    else:
+        ops = read_table(spark, root, OPERATIONS, "op_id", "task_id", "operation", "ts_ms", "arrived_at")
+        ops = ops.withColumn(OPS_BATCH, utc_floor("arrived_at", 60))
+    return flag_late(keep_positive(ops), OPS_BATCH, "ts_ms", OPERATIONS_LAG_MS)
 
 
 def number_window_job(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted operation: the sum of accepted operations over the trailing five seconds."""
-    accepted = flagged_operations(spark, root).where(~F.col("late"))
+    accepted = flagged_operations(spark, root, distinct=False).where(~F.col("late"))
     return trailing_sums(accepted).select("op_id", "sum_of_operations", "begin_ms", "end_ms")
 
 
@@ -329,7 +345,7 @@ def csv_peak_views_job(spark: SparkSession, root: str, category: int = 10) -> Da
     """Per accepted landing row of one category: the largest views over ten seconds of publish time."""
     rows = accepted_landing_rows(spark, root).where(F.col("category_id") == F.lit(category))
     accepted = flag_late(rows, FILE_BATCH, "publish_time", 0, blocks=file_scan_blocks(spark)).where(~F.col("late"))
-    out = trailing_max(accepted.withColumn("t", F.col("publish_time")), ["category_id"], MAX_WINDOW_MS)
+    out = trailing_max(accepted.withColumn("t", F.col("publish_time")), ["category_id"], MAX_WINDOW_MS, dedup_key=None)
     return out.select("file_path", "line_no", "category_id", F.col("max_views").cast("int"), "begin_ms", "end_ms")
 
 

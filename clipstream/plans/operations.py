@@ -69,20 +69,25 @@ def stamp_arrival_time(spark: SparkSession, root: str) -> DataFrame:
     return ops.withColumn("processed_ms", F.unix_millis(F.current_timestamp()))
 
 
-def operation_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """Ticks of the operations stream: one per distinct ``op_id`` with its ``ts_ms``."""
-    return first_arrivals(read_table(spark, root, OPERATIONS, "op_id", "ts_ms"))
+def operation_ticks(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
+    """Ticks of the operations stream: one per distinct ``op_id`` with its ``ts_ms``.
 
+    With ``distinct=False`` re-delivered copies stay (they carry the same
+    tick), for consumers that drop them inside a later shuffle of their own.
+    """
+    ticks = read_table(spark, root, OPERATIONS, "op_id", "ts_ms")
+    return first_arrivals(ticks) if distinct else ticks
 
-def generate_bounded_int(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+
+def generate_bounded_int(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, distinct: bool = True) -> DataFrame:
     """A reproducible uniform integer from 0 to 100 inclusive per operations tick."""
-    ticks = operation_ticks(spark, root)
+    ticks = operation_ticks(spark, root, distinct)
     return ticks.select("op_id", seeded_uniform_int(F.col("op_id"), 0, 100, seed).alias("operation"), "ts_ms")
 
 
-def generate_constant(spark: SparkSession, root: str) -> DataFrame:
+def generate_constant(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
     """The constant 10 per operations tick."""
-    return operation_ticks(spark, root).select("op_id", F.lit(10).alias("operation"), "ts_ms")
+    return operation_ticks(spark, root, distinct).select("op_id", F.lit(10).alias("operation"), "ts_ms")
 
 
 GENERATE_CONSTANT_SQL = """

@@ -16,25 +16,31 @@ from clipstream.functions import epoch_ms
 from clipstream.operators.custom import apply_to_trailing_frames
 from clipstream.operators.windows import trailing_extent, trailing_window
 from clipstream.plans.operations import DEFAULT_SEED, generate_bounded_int, generate_constant, keep_positive
-from clipstream.sources.tables import INT_READINGS, OPERATIONS, VIDEO_STATS, first_arrivals, first_stat_rows, read_table
+from clipstream.sources.tables import INT_READINGS, OPERATIONS, VIDEO_STATS, read_table
 
 SUM_WINDOW_MS = 5_000
 MAX_WINDOW_MS = 10_000
 
 
 def positive_events(spark: SparkSession, root: str) -> DataFrame:
-    """First arrival of each op_id with a positive operation."""
-    ops = first_arrivals(read_table(spark, root, OPERATIONS, "op_id", "task_id", "operation", "ts_ms", "arrived_at"))
+    """Operations with a positive value, re-delivered copies included.
+
+    Copies of an op_id repeat every value, so the window jobs drop them inside
+    their own bucket shuffle (``dedup_key="op_id"``) rather than in a separate
+    shuffle on op_id first.
+    """
+    ops = read_table(spark, root, OPERATIONS, "op_id", "task_id", "operation", "ts_ms", "arrived_at")
     return keep_positive(ops)
 
 
-def trailing_sums(events: DataFrame, keys=(), length_ms: int = SUM_WINDOW_MS) -> DataFrame:
+def trailing_sums(events: DataFrame, keys=(), length_ms: int = SUM_WINDOW_MS, dedup_key: str | None = "op_id") -> DataFrame:
     """Per event: the 64-bit sum of ``operation`` over its frame and the frame's observed extent."""
     return trailing_extent(
         events,
         time_ms="ts_ms",
         length_ms=length_ms,
         keys=keys,
+        dedup_key=dedup_key,
         value_name="sum_of_operations",
         value=lambda w: F.sum(F.col("operation").cast("bigint")).over(w),
     )
@@ -84,6 +90,7 @@ def trailing_first_value(spark: SparkSession, root: str) -> DataFrame:
         positive_events(spark, root),
         time_ms="ts_ms",
         length_ms=SUM_WINDOW_MS,
+        dedup_key="op_id",
         columns={"_first": lambda w: F.min(_event_order()).over(w)},
     )
     return out.select(
@@ -105,6 +112,7 @@ def frame_events(events: DataFrame, length_ms: int = SUM_WINDOW_MS) -> DataFrame
         events,
         time_ms="ts_ms",
         length_ms=length_ms,
+        dedup_key="op_id",
         columns={"_frame": lambda w: F.collect_list(_event_order()).over(w)},
     )
     ordered = F.array_sort(F.col("_frame"))
@@ -148,6 +156,7 @@ def window_function(spark: SparkSession, root: str) -> DataFrame:
         fn=sum_first_last,
         schema="op_id bigint, sum_of_operations bigint, begin_ms bigint, end_ms bigint",
         keep=["op_id"],
+        dedup_key="op_id",
     )
 
 
@@ -182,21 +191,26 @@ WINDOW w AS (PARTITION BY task_id ORDER BY ts_ms RANGE BETWEEN 4999 PRECEDING AN
 
 
 def timed_stats(spark: SparkSession, root: str, *extra: str) -> DataFrame:
-    """First copy of each statistics row with a category, publish time and views; ``t`` in epoch ms."""
+    """Statistics rows with a category, publish time and views; ``t`` in epoch ms.
+
+    Re-delivered copies are kept here and dropped by the window's bucket
+    shuffle (``dedup_key="stat_id"``).
+    """
     stats = read_table(spark, root, VIDEO_STATS, "stat_id", "category_id", "publish_time", "views", *extra)
-    rows = first_stat_rows(stats).where(
+    rows = stats.where(
         F.col("category_id").isNotNull() & F.col("publish_time").isNotNull() & F.col("views").isNotNull()
     )
     return rows.withColumn("t", epoch_ms("publish_time"))
 
 
-def trailing_max(rows: DataFrame, keys, length_ms: int = MAX_WINDOW_MS) -> DataFrame:
+def trailing_max(rows: DataFrame, keys, length_ms: int = MAX_WINDOW_MS, dedup_key: str | None = "stat_id") -> DataFrame:
     """Per row: the largest views of its key over the trailing frame, and the frame's extent."""
     return trailing_extent(
         rows,
         time_ms="t",
         length_ms=length_ms,
         keys=keys,
+        dedup_key=dedup_key,
         value_name="max_views",
         value=lambda w: F.max("views").over(w),
     )
@@ -242,7 +256,7 @@ def channel_trailing_max_views(spark: SparkSession, root: str) -> DataFrame:
     category still count here, since the frame is per channel.
     """
     stats = read_table(spark, root, VIDEO_STATS, "stat_id", "channel_id", "publish_time", "views")
-    rows = first_stat_rows(stats).where(F.col("publish_time").isNotNull() & F.col("views").isNotNull())
+    rows = stats.where(F.col("publish_time").isNotNull() & F.col("views").isNotNull())
     rows = rows.withColumn("t", epoch_ms("publish_time"))
     return trailing_max(rows, ["channel_id"]).select("stat_id", "channel_id", "max_views", "begin_ms", "end_ms")
 
@@ -259,7 +273,7 @@ WINDOW w AS (PARTITION BY channel_id ORDER BY t RANGE BETWEEN 9999 PRECEDING AND
 
 def constant_trailing_sum(spark: SparkSession, root: str) -> DataFrame:
     """Trailing five-second sums over the constant-10 generator's ticks, all tasks mixed."""
-    ticks = keep_positive(generate_constant(spark, root))
+    ticks = keep_positive(generate_constant(spark, root, distinct=False))
     return trailing_sums(ticks).select("op_id", "sum_of_operations", "begin_ms", "end_ms")
 
 
@@ -274,5 +288,5 @@ WINDOW w AS (ORDER BY ts_ms RANGE BETWEEN 4999 PRECEDING AND CURRENT ROW)
 
 def generated_number_window(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Seeded bounded numbers per tick, zeros dropped, then each tick's trailing five-second sum."""
-    numbers = keep_positive(generate_bounded_int(spark, root, seed=seed))
+    numbers = keep_positive(generate_bounded_int(spark, root, seed=seed, distinct=False))
     return trailing_sums(numbers).select("op_id", "sum_of_operations", "begin_ms", "end_ms")
