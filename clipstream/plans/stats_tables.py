@@ -246,3 +246,56 @@ per AS (
 SELECT per.category_id, cats.title, sum_views, avg_views, max_likes
 FROM per LEFT JOIN cats ON cats.region_code = 'US' AND cats.category_id = CAST(per.category_id AS VARCHAR)
 """
+
+
+def category_title_views(spark: SparkSession, root: str, region: str = DEFAULT_REGION) -> DataFrame:
+    """Views per category title as a region currently names them; ids sharing a title are merged.
+
+    Category lists reuse a title for more than one id, so per-id totals split
+    what readers see as one category.  Statistics rows count once per stat_id
+    (null category ignored); ids the region's table does not name fall under a
+    null title.  ``categories`` is the number of distinct ids merged.
+    """
+    stats = statistics(spark, root, "stat_id", "category_id", "views")
+    per_id = first_stat_rows(stats).where(F.col("category_id").isNotNull()).groupBy("category_id").agg(
+        total("views").alias("sum_views")
+    )
+    titles = category_upsert_job(spark, root).where(F.col("region_code") == region).select(
+        F.col("category_id").alias("_id_text"), "title"
+    )
+    labelled = lookup_join(per_id.withColumn("_id_text", F.col("category_id").cast("string")), titles,
+                           ["_id_text"], how="left")
+    return labelled.groupBy("title").agg(
+        F.count(F.lit(1)).alias("categories"), F.sum("sum_views").cast("bigint").alias("sum_views")
+    )
+
+
+CATEGORY_TITLE_VIEWS_SQL = """
+WITH cats AS (""" + CATEGORY_UPSERT_JOB_SQL + """),
+per AS (SELECT category_id, CAST(COALESCE(SUM(views), 0) AS BIGINT) AS sum_views
+        FROM (SELECT DISTINCT stat_id, category_id, views FROM video_stats WHERE category_id IS NOT NULL)
+        GROUP BY category_id)
+SELECT cats.title, COUNT(*) AS categories, CAST(SUM(per.sum_views) AS BIGINT) AS sum_views
+FROM per LEFT JOIN cats ON cats.region_code = 'US' AND cats.category_id = CAST(per.category_id AS VARCHAR)
+GROUP BY cats.title
+"""
+
+
+def channel_category_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per (channel, category): statistics rows and total views, to see channels spread over categories.
+
+    Rows count once per stat_id; a null category is its own group.  One
+    aggregate with a map-side partial step, so the channel holding a tenth of
+    all rows is reduced in every task before its keys are shuffled.
+    """
+    stats = statistics(spark, root, "stat_id", "channel_id", "category_id", "views")
+    return first_stat_rows(stats).groupBy("channel_id", "category_id").agg(
+        F.count(F.lit(1)).alias("row_count"), total("views").alias("sum_views")
+    )
+
+
+CHANNEL_CATEGORY_MIX_SQL = """
+SELECT channel_id, category_id, COUNT(*) AS row_count, CAST(COALESCE(SUM(views), 0) AS BIGINT) AS sum_views
+FROM (SELECT DISTINCT stat_id, channel_id, category_id, views FROM video_stats)
+GROUP BY channel_id, category_id
+"""

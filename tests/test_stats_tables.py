@@ -12,6 +12,8 @@ CASES = [
     (st.stats_clean_split, st.STATS_CLEAN_SPLIT_SQL),
     (st.stats_validation_report, st.STATS_VALIDATION_REPORT_SQL),
     (st.category_views_report, st.CATEGORY_VIEWS_REPORT_SQL),
+    (st.category_title_views, st.CATEGORY_TITLE_VIEWS_SQL),
+    (st.channel_category_mix, st.CHANNEL_CATEGORY_MIX_SQL),
 ]
 
 
