@@ -285,3 +285,26 @@ def test_state_frame_values_equal_brute_force(how):
         frame = [j for j in range(400) if times[i] - 5000 < times[j] <= times[i]]
         agg = sum(values[j] for j in frame) if how == "sum" else max(values[j] for j in frame)
         assert (value, begin) == (agg, min(times[j] for j in frame))
+
+
+def test_total_views_stream_wiring(spark, sf001, scratch):
+    from clipstream.plans.stats_tables import STATS_COLUMNS
+    from clipstream.streaming import video_jobs
+
+    stats = pd.read_parquet(os.path.join(sf001, "video_stats.parquet"), columns=list(STATS_COLUMNS),
+                            dtype_backend="numpy_nullable").sort_values("ingested_at").reset_index(drop=True)
+    hours = stats["ingested_at"].dt.floor("h")
+    first_hours = sorted(hours.unique())[:6]
+    frames = [stats[hours == h] for h in first_hours]
+    frames.insert(3, frames[2].iloc[:3])  # made-up re-delivery of three rows in a later file
+    stage_parquet(spark, frames, f"{scratch}/src")
+    q = video_jobs.total_views_stream(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/lines", f"{scratch}/ckpt")
+    jobs.run_available(q)
+    got = sorted((r.batch_hour, r.category_id, r.sum_views) for r in spark.read.parquet(f"{scratch}/out").collect())
+    rows = spark.createDataFrame(pd.concat(frames[:3] + frames[4:])).dropDuplicates(["stat_id"]).where("category_id IS NOT NULL")
+    from clipstream.functions import utc_floor
+
+    rows = rows.withColumn("batch_hour", utc_floor("ingested_at", 3600))
+    want = sorted((r.batch_hour, r.category_id, r.sum_views)
+                  for r in running_changelog(rows, "batch_hour", ["category_id"], "views", "sum_views").collect())
+    assert got == want
