@@ -104,3 +104,13 @@ def test_upsert_is_idempotent_and_keeps_newest(spark, sf01, scratch):
     expected = cat.category_upsert_job(spark, sf01)
     assert sorted(expected.select("region_code", "category_id", "last_fetched_at", "title", "assignable").collect()) == \
         sorted(current_snapshot(spark, root).select("region_code", "category_id", "last_fetched_at", "title", "assignable").collect())
+
+
+def test_long_feed_is_generated_in_chunks_across_tasks(spark, sf01):
+    feed = cat.title_feed_job(spark, sf01, ticks=250_000)
+    assert feed.rdd.getNumPartitions() > 1
+    assert feed.count() == 250_000
+    assert feed.agg({"seq": "max"}).collect()[0][0] == 249_999
+    titles = [r.title for r in cat.json_items_scan(spark, sf01).orderBy("pos").collect()]
+    sample = {r.seq: r.title for r in feed.where("seq IN (0, 1, 123457, 249999)").collect()}
+    assert sample == {s: titles[s % len(titles)] for s in (0, 1, 123457, 249999)}

@@ -127,3 +127,27 @@ def test_frame_function_across_arrow_batches(spark, batch_rows):
         frame = sorted((t2, i2, v2) for k2, i2, t2, v2 in rows if k2 == k and ts - 5000 < t2 <= ts)
         expected[i] = (sum(x[2] for x in frame), frame[0][1])
     assert got == expected
+
+
+@pytest.mark.parametrize("bucket_ms", [5000, 12000, 60000])
+def test_keyed_window_with_copies_equals_brute_force(spark, bucket_ms):
+    import random
+
+    from clipstream.operators.windows import trailing_extent
+
+    rng = random.Random(11)
+    # Made-up events: a hot key, ties, negative values and re-delivered copies of some ids.
+    events = [(i, rng.choice(["hot", "hot", "hot", "x", "y"]), rng.randint(0, 90_000), rng.randint(-5, 50))
+              for i in range(1500)]
+    rows = events + [events[i] for i in rng.sample(range(1500), 200)]
+    df = spark.createDataFrame(rows, "id long, k string, t long, v long")
+    out = trailing_extent(df, time_ms="t", length_ms=10_000, keys=["k"], value_name="m",
+                          value=lambda w: F.max("v").over(w), bucket_ms=bucket_ms, dedup_key="id")
+    got = {r.id: (r.m, r.begin_ms, r.end_ms) for r in out.collect()}
+    assert len(got) == out.count() == 1500
+    by_key = {}
+    for e in events:
+        by_key.setdefault(e[1], []).append(e)
+    for i, k, t, _ in events:
+        frame = [e for e in by_key[k] if t - 10_000 < e[2] <= t]
+        assert got[i] == (max(e[3] for e in frame), min(e[2] for e in frame), t)
