@@ -28,7 +28,9 @@ def explode_ticks(df: DataFrame, n: int | Column, chunk: int = TICKS_PER_CHUNK,
 
     Rows are first cut into chunks of ``chunk`` ticks and shuffled on
     (``spread_by``, chunk), so one row with a large ``n`` is generated by many
-    tasks instead of one.
+    tasks instead of one.  The shuffle has an explicit partition count: the
+    rows before generation are tiny, and size-based coalescing would put the
+    whole generation back into one task.
     """
     count = F.lit(n) if isinstance(n, int) else n
     chunks = F.when(
@@ -36,7 +38,8 @@ def explode_ticks(df: DataFrame, n: int | Column, chunk: int = TICKS_PER_CHUNK,
     ).otherwise(F.array().cast("array<bigint>"))
     spread = list(spread_by or [])
     out = df.withColumn("_n", count.cast("bigint")).withColumn("_chunk", F.explode(chunks))
-    out = out.repartition(*[F.col(c) for c in spread], F.col("_chunk"))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = out.repartition(partitions, *[F.col(c) for c in spread], F.col("_chunk"))
     first = F.col("_chunk") * F.lit(chunk)
     last = F.least(first + F.lit(chunk - 1), F.col("_n") - 1)
     out = out.withColumn("seq", F.explode(F.sequence(first, last)))
