@@ -308,3 +308,30 @@ def test_total_views_stream_wiring(spark, sf001, scratch):
     want = sorted((r.batch_hour, r.category_id, r.sum_views)
                   for r in running_changelog(rows, "batch_hour", ["category_id"], "views", "sum_views").collect())
     assert got == want
+
+
+def test_csv_max_likes_and_batch_views_streams_equal_batch_rules(spark, sf01, scratch):
+    from clipstream.streaming import video_jobs
+
+    files = _landing_files(sf01)
+    src = f"{scratch}/landing"
+    stage_text_files(files, src)
+    q = video_jobs.csv_max_likes_stream(spark, src, f"{scratch}/likes", f"{scratch}/likes_lines", f"{scratch}/ckpt1")
+    jobs.run_available(q)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/likes").select("file_path", "category_id", "max_likes").collect())
+    assert got == sorted(tuple(r) for r in mb.csv_max_likes_job(spark, sf01).collect())
+
+    q = video_jobs.csv_batch_views_stream(spark, src, f"{scratch}/views", f"{scratch}/views_lines", f"{scratch}/ckpt2")
+    jobs.run_available(q)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/views").select("file_path", "shard", "category_id", "sum_views").collect())
+    assert got == sorted(tuple(r) for r in mb.csv_batch_views_job(spark, sf01).collect())
+    lines = spark.read.parquet(f"{scratch}/views_lines").collect()
+    assert len(lines) == len(got) and all(r.line.startswith("AGGREGATE RESULTS: [") for r in lines)
+
+
+def test_shared_folder_lives_under_the_checkpoint_dir(spark):
+    from clipstream.session import shared_folder
+
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    a, b = shared_folder(spark, "stage"), shared_folder(spark, "stage")
+    assert a != b and a.startswith(root.rstrip("/")) and "/stage-" in a
