@@ -61,8 +61,15 @@ FROM batches WHERE category_id IS NOT NULL GROUP BY batch_hour, category_id
 
 
 def max_likes_job(spark: SparkSession, root: str) -> DataFrame:
-    """Per hourly batch and touched category: the running maximum of likes, floored at zero."""
-    rows = stats_stream(spark, root, "category_id", "likes").where(F.col("category_id").isNotNull())
+    """Per hourly batch and touched category: the running maximum of likes, floored at zero.
+
+    A maximum ignores repeats, and a copy lands in its original's batch (same
+    arrival time), so copies change neither the values nor the touched
+    categories: no de-duplicating shuffle is needed.
+    """
+    rows = read_table(spark, root, VIDEO_STATS, "ingested_at", "category_id", "likes").where(
+        F.col("category_id").isNotNull()
+    ).withColumn(STATS_BATCH, utc_floor("ingested_at", 3600))
     return running_changelog(rows, STATS_BATCH, ["category_id"], "likes", "max_likes", how="max", floor=0)
 
 
