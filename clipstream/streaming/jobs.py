@@ -95,6 +95,11 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def _write_lines(df: DataFrame, line: str, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rendered lines as text under ``batch_id=N``, replacing them on a re-run."""
+    df.select(F.col(line).alias("value")).write.mode("overwrite").text(f"{path}/batch_id={batch_id}")
+
+
 # ---------------------------------------------------------------- running aggregates
 
 
@@ -128,7 +133,7 @@ def running_aggregate_job(
         out = batch.select(batch_col, key, name).persist()
         try:
             _write_batch(out, out_path, batch_id)
-            _write_batch(out.select(labelled_line(TOTALS_LABEL, key, name).alias("line")), lines_path, batch_id)
+            _write_lines(out.select(labelled_line(TOTALS_LABEL, key, name).alias("line")), "line", lines_path, batch_id)
         finally:
             out.unpersist()
 
@@ -158,7 +163,7 @@ def batch_sum_job(
         ).persist()
         try:
             _write_batch(sums, out_path, batch_id)
-            _write_batch(sums.select(labelled_line(BATCH_LABEL, key, "sum_views").alias("line")), lines_path, batch_id)
+            _write_lines(sums.select(labelled_line(BATCH_LABEL, key, "sum_views").alias("line")), "line", lines_path, batch_id)
         finally:
             sums.unpersist()
 
@@ -203,7 +208,7 @@ def trailing_window_job(
             if late_path is not None:
                 _write_batch(batch.where(F.col("late")).drop("late", "value", "begin_ms"), late_path, batch_id)
             if line is not None and lines_path is not None:
-                _write_batch(line(ok), lines_path, batch_id)
+                _write_lines(line(ok), "line", lines_path, batch_id)
         finally:
             batch.unpersist()
 

@@ -32,3 +32,12 @@ def test_tap_writes_side_output_and_passes_rows_on(spark, sf01, scratch):
     assert side == sorted(r.line for r in totals.collect())
     main = sorted(map(tuple, spark.read.parquet(f"{scratch}/main").collect()))
     assert main == sorted(map(tuple, vs.sum_views_by_category(spark, sf01).collect()))
+
+
+def test_title_feed_round_trip(spark, sf01, scratch):
+    from clipstream.plans import categories as cat
+
+    feed = cat.title_feed_job(spark, sf01, ticks=500)
+    write_records(feed, f"{scratch}/feed")
+    back = spark.read.parquet(f"{scratch}/feed")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, feed.collect()))

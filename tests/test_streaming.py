@@ -108,8 +108,8 @@ def test_running_totals_survive_a_restart(spark, sf001, scratch):
     rows = spark.createDataFrame(stats).dropDuplicates(["stat_id"]).where("category_id IS NOT NULL")
     want = sorted(tuple(r) for r in running_changelog(rows, "wave", ["category_id"], "views", "sum_views").collect())
     assert got == want
-    lines = spark.read.parquet(f"{scratch}/lines").collect()
-    assert len(lines) == len(got) and all(r.line.startswith("PERSISTENT AGGREGATE RESULTS: [") for r in lines)
+    lines = spark.read.text(f"{scratch}/lines").collect()
+    assert len(lines) == len(got) and all(r.value.startswith("PERSISTENT AGGREGATE RESULTS: [") for r in lines)
 
 
 def _landing_files(root):
@@ -205,8 +205,8 @@ def test_csv_peak_views_stream_equals_batch_rules(spark, sf01, scratch):
     want = sorted((r.file_path, r.line_no, r.max_views, r.begin_ms, r.end_ms)
                   for r in mb.csv_peak_views_job(spark, sf01).collect())
     assert got == want
-    lines = spark.read.parquet(f"{scratch}/lines").collect()
-    assert len(lines) == len(got) and all(r.line.startswith("[10, ") for r in lines)
+    lines = spark.read.text(f"{scratch}/lines").collect()
+    assert len(lines) == len(got) and all(r.value.startswith("[10, ") for r in lines)
 
 
 def test_title_feed_stream_matches_batch_feed(spark, sf01, scratch):
@@ -325,8 +325,8 @@ def test_csv_max_likes_and_batch_views_streams_equal_batch_rules(spark, sf01, sc
     jobs.run_available(q)
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/views").select("file_path", "shard", "category_id", "sum_views").collect())
     assert got == sorted(tuple(r) for r in mb.csv_batch_views_job(spark, sf01).collect())
-    lines = spark.read.parquet(f"{scratch}/views_lines").collect()
-    assert len(lines) == len(got) and all(r.line.startswith("AGGREGATE RESULTS: [") for r in lines)
+    lines = spark.read.text(f"{scratch}/views_lines").collect()
+    assert len(lines) == len(got) and all(r.value.startswith("AGGREGATE RESULTS: [") for r in lines)
 
 
 def test_shared_folder_lives_under_the_checkpoint_dir(spark):
