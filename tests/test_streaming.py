@@ -335,3 +335,18 @@ def test_shared_folder_lives_under_the_checkpoint_dir(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     a, b = shared_folder(spark, "stage"), shared_folder(spark, "stage")
     assert a != b and a.startswith(root.rstrip("/")) and "/stage-" in a
+
+
+def test_dedup_stream_survives_restart_with_late_replays(spark, sf001, scratch):
+    ops = pd.read_parquet(os.path.join(sf001, "operations.parquet"), dtype_backend="numpy_nullable")
+    ops = ops.drop_duplicates("op_id").sort_values("arrived_at").reset_index(drop=True)
+    first, second = ops.iloc[:400], ops.iloc[400:]
+    replays = first.iloc[::7]  # made-up re-deliveries of already emitted ids, arriving after the restart
+    src, out, ckpt = f"{scratch}/ops", f"{scratch}/out", f"{scratch}/ckpt"
+    schema = "op_id long, task_id int, operation int, ts_ms long, arrived_at timestamp"
+    stage_parquet(spark, [first], src)
+    jobs.run_available(jobs.dedup_stream_job(jobs.table_stream(spark, src, schema), out_path=out, checkpoint=ckpt))
+    stage_parquet(spark, [replays, second], src, start=1)
+    jobs.run_available(jobs.dedup_stream_job(jobs.table_stream(spark, src, schema), out_path=out, checkpoint=ckpt))
+    result = spark.read.parquet(out)
+    assert result.count() == result.select("op_id").distinct().count() == len(ops)
