@@ -192,6 +192,25 @@ FROM ok, generate_series(0, 99) AS t(s)
 """
 
 
+def title_feed(
+    doc: DataFrame, ticks: int = 10_000, start_ms: int = FEED_START_MS, interval_ms: int = FEED_INTERVAL_MS
+) -> DataFrame:
+    """One document's titles replayed round-robin as ``ticks`` timed records tagged ``title_feed``.
+
+    ``doc`` holds the document (``doc_id``, ``fetched_at``, ``body``).  Fails
+    on a malformed document and on one without items.
+    """
+    titles = cd.strict_titles(doc)
+    out = explode_ticks(titles, ticks, spread_by=["doc_id"])
+    pick = F.element_at(F.col("titles"), (F.pmod(F.col("seq"), F.size("titles")) + 1).cast("int"))
+    feed = out.select(
+        F.col("seq").cast("bigint").alias("seq"),
+        pick.alias("title"),
+        (F.lit(start_ms) + F.col("seq") * F.lit(interval_ms)).cast("bigint").alias("ts_ms"),
+    )
+    return tag_source(feed, "title_feed")
+
+
 def title_feed_job(
     spark: SparkSession,
     root: str,
@@ -202,17 +221,10 @@ def title_feed_job(
 ) -> DataFrame:
     """One document's titles replayed round-robin as a timed feed tagged with its source.
 
-    Fails on a malformed document and on one without items.
+    Without ``doc_id`` the earliest-fetched US document is replayed.  Fails on
+    a malformed document and on one without items.
     """
-    doc = cd.strict_titles(one_document(spark, root, doc_id))
-    out = explode_ticks(doc, ticks, spread_by=["doc_id"])
-    pick = F.element_at(F.col("titles"), (F.pmod(F.col("seq"), F.size("titles")) + 1).cast("int"))
-    feed = out.select(
-        F.col("seq").cast("bigint").alias("seq"),
-        pick.alias("title"),
-        (F.lit(start_ms) + F.col("seq") * F.lit(interval_ms)).cast("bigint").alias("ts_ms"),
-    )
-    return tag_source(feed, "title_feed")
+    return title_feed(one_document(spark, root, doc_id), ticks, start_ms, interval_ms)
 
 
 TITLE_FEED_JOB_SQL = """

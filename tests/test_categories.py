@@ -114,3 +114,20 @@ def test_long_feed_is_generated_in_chunks_across_tasks(spark, sf01):
     titles = [r.title for r in cat.json_items_scan(spark, sf01).orderBy("pos").collect()]
     sample = {r.seq: r.title for r in feed.where("seq IN (0, 1, 123457, 249999)").collect()}
     assert sample == {s: titles[s % len(titles)] for s in (0, 1, 123457, 249999)}
+
+
+def test_stand_in_category_list_replays_round_robin(spark):
+    import datetime as dt
+
+    # Made-up category list with a repeated title and an unassignable item.
+    body = '''{"items": [
+      {"id": "1",  "snippet": {"title": "Arts & Crafts", "assignable": true}},
+      {"id": "10", "snippet": {"title": "Songs", "assignable": true}},
+      {"id": "24", "snippet": {"title": "Songs", "assignable": false}}
+    ]}'''
+    doc = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), body)], "doc_id long, fetched_at timestamp, body string")
+    rows = sorted(cat.title_feed(doc, ticks=5, start_ms=0).collect())
+    assert [(r.seq, r.title, r.ts_ms, r.source) for r in rows] == [
+        (0, "Arts & Crafts", 0, "title_feed"), (1, "Songs", 1000, "title_feed"), (2, "Songs", 2000, "title_feed"),
+        (3, "Arts & Crafts", 3000, "title_feed"), (4, "Songs", 4000, "title_feed"),
+    ]
