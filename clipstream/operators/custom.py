@@ -46,6 +46,12 @@ def _plain(v: Any) -> Any:
     return v.item() if hasattr(v, "item") else v
 
 
+def _key_part(v: Any) -> Any:
+    """A group-key value as a plain Python value; every kind of missing value becomes None."""
+    v = _plain(v)
+    return None if _is_missing(v) else v
+
+
 def _as_type(t: DataType | str) -> DataType:
     return _parse_datatype_string(t) if isinstance(t, str) else t
 
@@ -84,7 +90,7 @@ def combine_by_key(
         for pdf in batches:
             key_cols = [pdf[k].tolist() for k in keys]
             for i, v in enumerate(pdf[value].tolist()):
-                key = tuple(col[i] for col in key_cols)
+                key = tuple(_key_part(col[i]) for col in key_cols)
                 if _is_missing(v):
                     acc.setdefault(key, None)
                     continue
@@ -136,7 +142,7 @@ def accumulate_by_group(
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False, name="Row"):
-                key = tuple(_plain(row[i]) for i in key_pos)
+                key = tuple(_key_part(row[i]) for i in key_pos)
                 if key != current:
                     if current is not None:
                         out.append((*current, complete(state)))

@@ -66,3 +66,13 @@ def test_combiner_does_not_depend_on_partitioning(spark):
     for k, v in rows:
         expected[k] = expected.get(k, 0) + (v or 0)
     assert {r.k: r.s for r in results[0]} == expected
+
+
+def test_accumulator_keeps_a_null_key_as_one_group(spark):
+    from clipstream.operators.custom import accumulate_by_group
+
+    rows = [(None, 1), (None, 2), (1, 5), (None, 4), (1, 6)]
+    df = spark.createDataFrame(rows, "k int, v long")
+    out = accumulate_by_group(df, ["k"], init=lambda: 0, aggregate=lambda s, r: s + int(r.v),
+                              complete=lambda s: s, result_name="s")
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted([(None, 7), (1, 11)], key=repr)
