@@ -5,7 +5,8 @@
 The job is named as ``module:function`` under ``clipstream``; the function
 takes ``(spark, data_folder)``.  With ``--show`` the first rows are printed
 instead of writing.  The session comes from ``SparkSession.builder``, so
-``spark-submit`` settings apply; the session time zone is set to UTC.
+``spark-submit`` settings apply; the session time zone is set to UTC and the
+web UI is off.
 """
 
 from __future__ import annotations
@@ -25,7 +26,12 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     module_name, _, func_name = args.job.partition(":")
     job = getattr(importlib.import_module(f"clipstream.{module_name}"), func_name)
-    spark = SparkSession.builder.appName(f"clipstream {args.job}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"clipstream {args.job}")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = job(spark, args.data)
     if args.show or not args.out:
         result.show(args.show or 20, truncate=False)
