@@ -15,8 +15,7 @@ Four extension points, each mapped onto Spark so that data stays partitioned:
   partition hands each frame over as array slices of its bucket.
 
 The Python calls run inside Arrow-batched ``mapInPandas`` and ``applyInPandas``
-tasks; built-in operators in this package never go through
-them.
+tasks; built-in operators in this package never go through them.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import DataType, StructField, StructType
 
 from clipstream.operators.windows import DEFAULT_BUCKET_MS, drop_copies_in_buckets
 
@@ -53,7 +52,7 @@ def _key_part(v: Any) -> Any:
 
 
 def _as_type(t: DataType | str) -> DataType:
-    return _parse_datatype_string(t) if isinstance(t, str) else t
+    return DataType.fromDDL(t) if isinstance(t, str) else t
 
 
 def combine_by_key(

@@ -2,42 +2,32 @@
 
 Plain Parquet has no MERGE, so a keyed table is a folder of numbered
 snapshots (``v=000001``, ``v=000002``, ...).  A merge reads the newest
-complete snapshot, combines it with the incoming rows as one distributed
+committed snapshot, combines it with the incoming rows as one distributed
 aggregate or anti join, and writes the result as the next snapshot.  A
-snapshot counts only once its ``_SUCCESS`` marker exists, so a merge stopped
-half-way leaves the previous snapshot current, and re-running it with the same
-input writes an identical table.
+snapshot counts only once its one-row commit record is written under
+``commits/``, after the snapshot itself, so a merge stopped half-way leaves the
+previous snapshot current, and re-running it with the same input writes an
+identical table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PREFIX = "v="
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete snapshot numbers under ``root``, oldest first."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
+    """Committed snapshot numbers under ``root``, oldest first (read from the commit records)."""
+    try:
+        commits = spark.read.parquet(f"{root.rstrip('/')}/commits")
+    except AnalysisException:
         return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX) and fs.exists(
-            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            out.append(int(name[len(_PREFIX):]))
-    return sorted(out)
+    return sorted(int(r.v) for r in commits.select("v").distinct().collect())
 
 
 def snapshot_path(root: str, version: int) -> str:
@@ -65,8 +55,11 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def _write_next(spark: SparkSession, df: DataFrame, root: str) -> str:
     versions = snapshot_versions(spark, root)
-    path = snapshot_path(root, (versions[-1] + 1) if versions else 1)
+    version = (versions[-1] + 1) if versions else 1
+    path = snapshot_path(root, version)
     df.write.mode("overwrite").parquet(path)
+    commit = spark.range(1).select(F.lit(version).alias("committed"))
+    commit.write.mode("overwrite").parquet(f"{root.rstrip('/')}/commits/v={version}")
     return path
 
 
