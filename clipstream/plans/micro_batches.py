@@ -50,7 +50,7 @@ def total_views_job(spark: SparkSession, root: str) -> DataFrame:
 
 _STATS_STREAM_SQL = """
 WITH firsts AS (SELECT DISTINCT stat_id, category_id, views, likes, publish_time, ingested_at FROM video_stats),
-batches AS (SELECT *, date_trunc('hour', ingested_at) AS batch_hour FROM firsts)
+batches AS (SELECT *, to_timestamp(floor(epoch(ingested_at) / 3600) * 3600) AS batch_hour FROM firsts)
 """
 
 TOTAL_VIEWS_JOB_SQL = _STATS_STREAM_SQL + """
@@ -200,7 +200,7 @@ def number_window_job(spark: SparkSession, root: str) -> DataFrame:
 
 _OPS_STREAM_SQL = """
 WITH firsts AS (SELECT DISTINCT op_id, task_id, operation, ts_ms, arrived_at FROM operations),
-kept AS (SELECT *, date_trunc('minute', arrived_at) AS batch_minute FROM firsts WHERE operation > 0),
+kept AS (SELECT *, to_timestamp(floor(epoch(arrived_at) / 60) * 60) AS batch_minute FROM firsts WHERE operation > 0),
 marks AS (SELECT batch_minute,
                  MAX(MAX(ts_ms)) OVER (ORDER BY batch_minute ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000
                    AS watermark_ms
@@ -251,7 +251,7 @@ def watermark_progress(spark: SparkSession, root: str) -> DataFrame:
 
 
 WATERMARK_PROGRESS_SQL = _OPS_STREAM_SQL + """
-, raw AS (SELECT date_trunc('minute', arrived_at) AS batch_minute, COUNT(*) AS rows_in FROM operations GROUP BY 1),
+, raw AS (SELECT to_timestamp(floor(epoch(arrived_at) / 60) * 60) AS batch_minute, COUNT(*) AS rows_in FROM operations GROUP BY 1),
 per AS (SELECT batch_minute, COUNT(*) AS kept_rows, COUNT(*) FILTER (WHERE late) AS late_rows, MAX(ts_ms) AS max_ts_ms
         FROM flagged GROUP BY 1)
 SELECT batch_minute, rows_in, CAST(COALESCE(kept_rows, 0) AS BIGINT) AS kept_rows,
