@@ -68,17 +68,14 @@ def _windows(batches: Iterator[pa.RecordBatch], size: int, buckets: int) -> Iter
 
 
 def _repeats(bucket: pa.Table) -> pa.Table:
-    """Per document, the hashes in a bucket that also start in a document with a smaller id."""
+    """The (id, hash) pairs of a bucket whose hash a smaller id has too."""
     known = bucket.column("known").to_numpy()
     flat = [pa.chunked_array([c.flatten() for c in bucket.filter(pa.array(k)).column(n).chunks], pa.int64()).to_numpy() for k in (known, ~known) for n in ("ids", "hashes")]
     order = np.lexsort((flat[2], flat[3]))
     ids, hashes = flat[2][order], flat[3][order]
     first = np.append(True, np.diff(hashes) != 0)[: len(order)]
     again = ids > ids[first][np.cumsum(first) - 1] if len(order) else first
-    ids, hashes = np.append(flat[0], ids[again]), np.append(flat[1], hashes[again])
-    order = np.argsort(ids, kind="stable")
-    found, starts = np.unique(ids[order], return_index=True)
-    return pa.table({"id": pa.array(found, pa.int64()), "hashes": pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)), pa.int32()), pa.array(hashes[order], pa.int64()))})
+    return pa.table({"id": pa.array(np.append(flat[0], ids[again]), pa.int64()), "hash": pa.array(np.append(flat[1], hashes[again]), pa.int64())})
 
 
 def repeated_windows(docs: DataFrame, id_column: str, text_column: str, window_words: int) -> DataFrame:
@@ -89,9 +86,9 @@ def repeated_windows(docs: DataFrame, id_column: str, text_column: str, window_w
     return (
         rows.mapInArrow(lambda b: _windows(b, window_words, buckets), "bucket long, known boolean, ids array<long>, hashes array<long>")
         .groupBy("bucket")
-        .applyInArrow(_repeats, "id long, hashes array<long>")
+        .applyInArrow(_repeats, "id long, hash long")
         .groupBy("id")
-        .agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+        .agg(F.collect_list("hash").alias("hashes"))
     )
 
 
