@@ -81,7 +81,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
         doc_marks = own.select(*key, F.explode(bind(tokens(F.col(text_column)), lambda t: F.concat(*[winnowed(t, s) for s in spans]))).alias("m")).select("_id", "_digest", "m.*")
         found = doc_marks.join(item_marks, ["span", "hash"]).select("_id", "_digest", F.struct("item_id", "span", (F.col("at") - F.col("item_at")).alias("shift"), "words").alias("c"))
         lined_up = staged(found.groupBy("_id", "_digest").agg(F.collect_set("c").alias("_found")), "lined-up")
-    right = lined_up.select(F.col("_id").alias("_rid"), F.col("_digest").alias("_rdigest"), "_found")
+    # What lines up grows with the corpus, so it is never broadcast.
+    right = lined_up.hint("merge").select(F.col("_id").alias("_rid"), F.col("_digest").alias("_rdigest"), "_found")
     joined = own.join(right, F.col(id_column).eqNullSafe(F.col("_rid")) & (F.xxhash64(text_column) == F.col("_rdigest")), "left")
     none = F.array().cast("array<struct<item_id:string,start:int,end:int>>")
     verdict = bind(
