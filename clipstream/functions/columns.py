@@ -15,10 +15,10 @@ PUBLISH_TIME_WIDTH = 23
 
 BYTE_ORDER_MARK = "﻿"
 
-# One CSV field: either a double-quoted field (quotes doubled inside) or a run
+# One CSV field after its comma: either a double-quoted field (quotes doubled inside) or a run
 # of non-comma characters.  Possessive quantifiers keep long quoted fields
 # from recursing in the regex engine.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+_CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def _col(c: Column | str) -> Column:
@@ -73,9 +73,10 @@ def csv_fields(line: Column | str) -> Column:
     """Split one CSV line into its fields, honouring double quotes.
 
     A quoted field loses its outer quotes and has doubled quotes undone; an
-    unquoted field is kept as written.  An empty line yields an empty array.
+    unquoted field is kept as written.  Every field follows a comma once one is
+    put before the line, so empty fields count wherever they stand.
     """
-    raw = F.regexp_extract_all(_col(line), F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

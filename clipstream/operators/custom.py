@@ -14,18 +14,19 @@ Four extension points, each mapped onto Spark so that data stays partitioned:
   events to one row; Spark sorts the events by time bucket, and one pass per
   partition hands each frame over as array slices of its bucket.
 
-The Python calls run inside Arrow-batched ``mapInPandas`` and ``applyInPandas``
-tasks; built-in operators in this package never go through them.
+The Python calls run inside Arrow-batched tasks and see plain Python values; built-in operators in this package never go through them.
 """
 
 from __future__ import annotations
 
 import math
+from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -38,7 +39,7 @@ PARTIAL_FLUSH_KEYS = 100_000
 
 
 def _is_missing(v: Any) -> bool:
-    return v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NA or v is pd.NaT
+    return v is None or (isinstance(v, float) and math.isnan(v))
 
 
 def _plain(v: Any) -> Any:
@@ -46,11 +47,25 @@ def _plain(v: Any) -> Any:
 
 
 def _key_part(v: Any) -> Any:
-    """A group-key value as a plain Python value; every kind of missing value becomes None."""
-    v = _plain(v)
+    """A group-key value; not-a-number counts as missing."""
     return None if _is_missing(v) else v
 
 
+def _rows(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
+    """Rows as plain Python values: integers keep every digit and nulls are None."""
+    return zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _arrow_schema(df: DataFrame, schema: StructType) -> pa.Schema:
+    """The Arrow types in which Spark exchanges rows of ``schema``."""
+    return df.sparkSession.createDataFrame([], schema).toArrow().schema
+
+
+def _batch(rows: Sequence[Sequence[Any]], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array([_plain(v) for v in c], f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
 def _as_type(t: DataType | str) -> DataType:
     return DataType.fromDDL(t) if isinstance(t, str) else t
 
@@ -78,39 +93,34 @@ def combine_by_key(
     partial_schema = StructType([*key_fields, StructField("_partial", rtype, True)])
     out_schema = StructType([*key_fields, StructField(result_name, rtype, True)])
 
-    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[tuple, Any] = {}
-
-        def flush() -> pd.DataFrame:
-            rows = [(*k, v) for k, v in acc.items()]
-            acc.clear()
-            return pd.DataFrame(rows, columns=[*keys, "_partial"])
+    partial_arrow, out_arrow = _arrow_schema(df, partial_schema), _arrow_schema(df, out_schema)
 
-        for pdf in batches:
-            key_cols = [pdf[k].tolist() for k in keys]
-            for i, v in enumerate(pdf[value].tolist()):
-                key = tuple(_key_part(col[i]) for col in key_cols)
+    def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        acc: dict[tuple, Any] = {}
+        for batch in batches:
+            for *key, v in _rows(batch):
+                key = tuple(map(_key_part, key))
                 if _is_missing(v):
                     acc.setdefault(key, None)
                     continue
-                x = init(_plain(v))
+                x = init(v)
                 prev = acc.get(key)
                 acc[key] = x if prev is None else combine(prev, x)
             if len(acc) >= PARTIAL_FLUSH_KEYS:
-                yield flush()
+                yield _batch([(*k, v) for k, v in acc.items()], partial_arrow)
+                acc.clear()
         if acc:
-            yield flush()
+            yield _batch([(*k, v) for k, v in acc.items()], partial_arrow)
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+    def merge(group: pa.Table) -> pa.Table:
         result = zero()
-        for p in pdf["_partial"].tolist():
-            if not _is_missing(p):
-                result = combine(result, _plain(p))
-        row = [pdf[k].iloc[0] for k in keys]
-        return pd.DataFrame([(*row, result)], columns=[*keys, result_name])
+        for *key, partial in _rows(group):
+            if partial is not None:
+                result = combine(result, partial)
+        return pa.Table.from_batches([_batch([(*key, result)], out_arrow)])
 
-    partial = df.select(*keys, value).mapInPandas(partials, partial_schema)
-    return partial.groupBy(*keys).applyInPandas(merge, out_schema)
+    partial = df.select(*keys, value).mapInArrow(partials, partial_schema)
+    return partial.groupBy(*keys).applyInArrow(merge, out_schema)
 
 
 def accumulate_by_group(
@@ -132,15 +142,17 @@ def accumulate_by_group(
     keys = list(keys)
     rtype = _as_type(result_type)
     out_schema = StructType([*[df.schema[k] for k in keys], StructField(result_name, rtype, True)])
+    arrow = _arrow_schema(df, out_schema)
     columns = df.columns
     key_pos = [columns.index(k) for k in keys]
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row_type = namedtuple("Row", columns, rename=True)
         current: tuple | None = None
         state: Any = None
-        for pdf in batches:
+        for batch in batches:
             out = []
-            for row in pdf.itertuples(index=False, name="Row"):
+            for row in map(row_type._make, _rows(batch)):
                 key = tuple(_key_part(row[i]) for i in key_pos)
                 if key != current:
                     if current is not None:
@@ -148,12 +160,12 @@ def accumulate_by_group(
                     current, state = key, init()
                 state = aggregate(state, row)
             if out:
-                yield pd.DataFrame(out, columns=[*keys, result_name])
+                yield _batch(out, arrow)
         if current is not None:
-            yield pd.DataFrame([(*current, complete(state))], columns=[*keys, result_name])
+            yield _batch([(*current, complete(state))], arrow)
 
     ordered = df.repartition(*keys).sortWithinPartitions(*keys)
-    return ordered.mapInPandas(fold, out_schema)
+    return ordered.mapInArrow(fold, out_schema)
 
 
 def flat_map_rows(
@@ -163,16 +175,14 @@ def flat_map_rows(
 ) -> DataFrame:
     """Union of ``fn(row)`` over all rows; ``fn`` gets a named tuple and yields output tuples."""
     out_schema = _as_type(schema)
-    names = [f.name for f in out_schema.fields]
+    arrow, columns = _arrow_schema(df, out_schema), df.columns
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out: list[Sequence[Any]] = []
-            for row in pdf.itertuples(index=False, name="Row"):
-                out.extend(fn(row))
-            yield pd.DataFrame(out, columns=names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row_type = namedtuple("Row", columns, rename=True)
+        for batch in batches:
+            yield _batch([out for row in map(row_type._make, _rows(batch)) for out in fn(row)], arrow)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 def _group_starts(pdf: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
@@ -252,12 +262,22 @@ def apply_to_trailing_frames(
             for f in result_fields:
                 out[f].append(_plain(result[f]))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    arrow = _arrow_schema(df, out_schema)
+
+    def finished(out: dict) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: list[pd.DataFrame] = []
-        for pdf in batches:
-            if not len(pdf):
+        for batch in batches:
+            if not batch.num_rows:
                 continue
+            pdf = batch.to_pandas(integer_object_nulls=True)
             out = {f: [] for f in fields}
+            # A bucket may span many batches: its rows are joined once, when the next one begins.
+            if pending and len(_group_starts(pd.concat([pending[-1].tail(1), pdf[:1], pdf[-1:]]), group_cols)) == 1:
+                pending.append(pdf)
+                continue
             if pending:
                 pdf = pd.concat([*pending, pdf], ignore_index=True)
                 pending = []
@@ -267,11 +287,11 @@ def apply_to_trailing_frames(
                 frames_of(pdf.iloc[a:b], out)
             pending.append(pdf.iloc[bounds[-2]:])
             if out[fields[0]]:
-                yield pd.DataFrame(out, columns=fields)
+                yield finished(out)
         if pending:
             out = {f: [] for f in fields}
             frames_of(pd.concat(pending, ignore_index=True), out)
             if out[fields[0]]:
-                yield pd.DataFrame(out, columns=fields)
+                yield finished(out)
 
-    return ordered.mapInPandas(run, out_schema)
+    return ordered.mapInArrow(run, out_schema)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipstream.session import work_folder
+
 
 def tag_source(df: DataFrame, component: str) -> DataFrame:
     """Add ``source``: the name of the component that produced the rows."""
@@ -20,6 +22,13 @@ def write_records(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "o
     df.write.mode(mode).format(fmt).save(path)
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to a new shared folder and return them as that folder holds them."""
+    path = work_folder(df.sparkSession, purpose)
+    write_records(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_lines(df: DataFrame, line: Column | str, path: str, mode: str = "overwrite") -> None:
     """Write one text line per row."""
     col = F.col(line) if isinstance(line, str) else line

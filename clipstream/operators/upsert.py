@@ -1,13 +1,9 @@
-"""Keyed tables maintained by merge: latest-wins upserts and insert-if-absent loads.
+"""Keyed Parquet tables that only grow: insert-if-absent loads and latest-wins upserts.
 
-Plain Parquet has no MERGE, so a keyed table is a folder of numbered
-snapshots (``v=000001``, ``v=000002``, ...).  A merge reads the newest
-committed snapshot, combines it with the incoming rows as one distributed
-aggregate or anti join, and writes the result as the next snapshot.  A
-snapshot counts only once its one-row commit record is written under
-``commits/``, after the snapshot itself, so a merge stopped half-way leaves the
-previous snapshot current, and re-running it with the same input writes an
-identical table.
+A load appends what the table lacks and rewrites nothing, so loading the same rows
+again, or again after a stop half-way, adds nothing twice.  An upsert appends the rows
+that are newer than the table's; ``latest_by_key`` reads the current row of each key.
+One load at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -18,26 +14,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PREFIX = "v="
 
-
-def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed snapshot numbers under ``root``, oldest first (read from the commit records)."""
+def stored_rows(spark: SparkSession, table: str) -> DataFrame | None:
+    """What a table holds, or None if nothing was ever written to it."""
     try:
-        commits = spark.read.parquet(f"{root.rstrip('/')}/commits")
+        return spark.read.parquet(table)
     except AnalysisException:
-        return []
-    return sorted(int(r.v) for r in commits.select("v").distinct().collect())
-
-
-def snapshot_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{_PREFIX}{version:06d}"
-
-
-def current_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete snapshot, or None for a table not created yet."""
-    versions = snapshot_versions(spark, root)
-    return spark.read.parquet(snapshot_path(root, versions[-1])) if versions else None
+        return None
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -53,36 +36,21 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return merged.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [*order, *payload]]).select(*rows.columns)
 
 
-def _write_next(spark: SparkSession, df: DataFrame, root: str) -> str:
-    versions = snapshot_versions(spark, root)
-    version = (versions[-1] + 1) if versions else 1
-    path = snapshot_path(root, version)
-    df.write.mode("overwrite").parquet(path)
-    commit = spark.range(1).select(F.lit(version).alias("committed"))
-    commit.write.mode("overwrite").parquet(f"{root.rstrip('/')}/commits/v={version}")
-    return path
+def upsert_latest(spark: SparkSession, incoming: DataFrame, table: str, keys: Sequence[str], order: Sequence[str]) -> None:
+    """Append the incoming rows that are the greatest by ``order`` for their keys, the table's rows included.
 
-
-def upsert_latest(
-    spark: SparkSession, incoming: DataFrame, root: str, keys: Sequence[str], order: Sequence[str]
-) -> str:
-    """Merge ``incoming`` into the table so each key keeps its greatest row by ``order``.
-
-    An incoming row older than the stored one never replaces it, so arrival
-    order does not change the table.  Returns the new snapshot's path.
+    A row older than the stored one is not added, so arrival order does not matter.
     """
-    current = current_snapshot(spark, root)
-    rows = incoming if current is None else current.unionByName(incoming.select(*current.columns))
-    return _write_next(spark, latest_by_key(rows, keys, order), root)
-
-
-def insert_absent(spark: SparkSession, incoming: DataFrame, root: str, key: str) -> str:
-    """Add the rows whose ``key`` the table lacks, one per key; present keys are left alone."""
-    fresh = incoming.dropDuplicates([key])
-    current = current_snapshot(spark, root)
-    if current is None:
-        merged = fresh
-    else:
-        fresh = fresh.select(*current.columns).join(current.select(key), [key], "left_anti")
-        merged = current.unionByName(fresh)
-    return _write_next(spark, merged, root)
+    newest, stored = latest_by_key(incoming, keys, order), stored_rows(spark, table)
+    if stored is not None:
+        known = stored.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_known"))
+        newest = newest.join(known, list(keys), "left").where(F.col("_known").isNull() | (F.struct(*order) > F.col("_known"))).select(*incoming.columns)
+    newest.write.mode("append").parquet(table)
+
+
+def insert_absent(spark: SparkSession, incoming: DataFrame, table: str, key: str) -> None:
+    """Append the rows whose ``key`` the table lacks, one per key; present keys are left alone."""
+    fresh, stored = incoming.repartition(F.col(key)).dropDuplicates([key]), stored_rows(spark, table)
+    if stored is not None:
+        fresh = fresh.join(stored.select(key), [key], "left_anti").select(*incoming.columns)
+    fresh.write.mode("append").parquet(table)

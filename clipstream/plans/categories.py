@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clipstream.operators.sinks import tag_source, write_records
+from clipstream.operators.sinks import tag_source, write_records, written
 from clipstream.operators.upsert import latest_by_key, upsert_latest
+from clipstream.session import work_folder
 from clipstream.sources import category_docs as cd
 from clipstream.sources.tables import CATEGORY_DOCS, read_table
 from clipstream.sources.ticks import explode_ticks
@@ -57,11 +58,18 @@ FROM items, generate_series(1, len(arr)) AS t(i)
 """
 
 
-def category_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+def listed_categories(spark: SparkSession, root: str) -> DataFrame:
     """Every listed category of every readable document, with its list position."""
     return cd.category_items(documents(spark, root))
 
 
+def category_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """The listed categories as the ingest writes them, beside a quarantine of unreadable documents."""
+    table = work_folder(spark, "categories")
+    run_category_ingest(documents(spark, root), f"{table}/items", f"{table}/quarantine")
+    return spark.read.parquet(f"{table}/items")
+
+
 CATEGORY_INGEST_JOB_SQL = """
 WITH ok AS (
   SELECT doc_id, region_code, fetched_at, CAST(json_extract(body, '$.items') AS JSON[]) AS arr
@@ -104,8 +112,16 @@ def current_categories(items: DataFrame) -> DataFrame:
 
 
 def category_upsert_job(spark: SparkSession, root: str) -> DataFrame:
-    """The per-region category table after merging every readable list in fetch order."""
-    return current_categories(category_ingest_job(spark, root))
+    """The per-region category table after merging every readable list into it."""
+    table = work_folder(spark, "current-categories")
+    run_category_upsert(spark, documents(spark, root), table)
+    return stored_categories(spark, table)
+
+
+def stored_categories(spark: SparkSession, table: str) -> DataFrame:
+    """The current row of each region's categories in an upserted table."""
+    latest = latest_by_key(spark.read.parquet(table), UPSERT_KEYS, UPSERT_ORDER)
+    return latest.select("region_code", "category_id", "title", "assignable", "last_fetched_at")
 
 
 CATEGORY_UPSERT_JOB_SQL = """
@@ -118,10 +134,10 @@ FROM items GROUP BY region_code, category_id
 """
 
 
-def run_category_upsert(spark: SparkSession, docs: DataFrame, table_root: str) -> str:
+def run_category_upsert(spark: SparkSession, docs: DataFrame, table_root: str) -> None:
     """Merge the lists into the persistent per-region table; merging the same lists again changes nothing."""
     rows = _upsert_rows(cd.category_items(docs))
-    return upsert_latest(spark, rows, table_root, UPSERT_KEYS, UPSERT_ORDER)
+    upsert_latest(spark, rows, table_root, UPSERT_KEYS, UPSERT_ORDER)
 
 
 def category_history(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +148,7 @@ def category_history(spark: SparkSession, root: str) -> DataFrame:
     the same title and assignable: a gaps-and-islands pass with windows
     partitioned by (region, id), whose rows are one per listing document.
     """
-    items = category_ingest_job(spark, root)
+    items = listed_categories(spark, root)
     listed_docs = items.select("doc_id", "region_code", "fetched_at").distinct()
     by_region = Window.partitionBy("region_code").orderBy("fetched_at", "doc_id")
     docs = listed_docs.select(
@@ -219,12 +235,12 @@ def title_feed_job(
     start_ms: int = FEED_START_MS,
     interval_ms: int = FEED_INTERVAL_MS,
 ) -> DataFrame:
-    """One document's titles replayed round-robin as a timed feed tagged with its source.
+    """One document's titles replayed round-robin as a timed feed tagged with its source, as written to a folder.
 
     Without ``doc_id`` the earliest-fetched US document is replayed.  Fails on
     a malformed document and on one without items.
     """
-    return title_feed(one_document(spark, root, doc_id), ticks, start_ms, interval_ms)
+    return written(title_feed(one_document(spark, root, doc_id), ticks, start_ms, interval_ms), "title-feed")
 
 
 TITLE_FEED_JOB_SQL = """

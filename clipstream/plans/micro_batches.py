@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clipstream.functions import epoch_ms, utc_floor
-from clipstream.operators.joins import lookup_join
 from clipstream.operators.micro_batch import batch_watermarks, first_arrival, flag_late, running_changelog
+from clipstream.operators.sinks import written
+from clipstream.operators.upsert import insert_absent
 from clipstream.plans.landing import landing_lines
 from clipstream.plans.operations import keep_positive
 from clipstream.plans.stats_tables import rule_counts
 from clipstream.plans.trailing import MAX_WINDOW_MS, trailing_max, trailing_sums
+from clipstream.session import work_folder
 from clipstream.sources import landing
 from clipstream.sources.tables import OPERATIONS, VIDEO_STATS, read_table
 
@@ -103,7 +105,7 @@ def peak_candidates(spark: SparkSession, root: str, category: int | None = 10, d
     ``distinct=False`` keeps re-delivered copies (identical, so in the same
     batch with the same flag) for consumers that drop them in their own shuffle.
     """
-    stats = stats_stream(spark, root, "category_id", "views", "publish_time") if distinct else read_table(
+    stats = read_table(
         spark, root, VIDEO_STATS, "stat_id", "ingested_at", "category_id", "views", "publish_time"
     ).withColumn(STATS_BATCH, utc_floor("ingested_at", 3600))
     rows = stats.where(
@@ -112,7 +114,8 @@ def peak_candidates(spark: SparkSession, root: str, category: int | None = 10, d
     if category is not None:
         rows = rows.where(F.col("category_id") == F.lit(category))
     rows = rows.withColumn("t", epoch_ms("publish_time"))
-    return flag_late(rows, STATS_BATCH, "t", STATS_LAG_MS)
+    flagged = flag_late(rows, STATS_BATCH, "t", STATS_LAG_MS)
+    return flagged.dropDuplicates(["stat_id"]) if distinct else flagged
 
 
 def peak_views_job(spark: SparkSession, root: str, category: int = 10) -> DataFrame:
@@ -184,12 +187,10 @@ def flagged_operations(spark: SparkSession, root: str, distinct: bool = True) ->
     ``distinct=False`` keeps re-delivered copies (identical, so in the same
     batch with the same flag) for consumers that drop them in their own shuffle.
     """
-    if distinct:
-        ops = operations_stream(spark, root)
-    else:
-        ops = read_table(spark, root, OPERATIONS, "op_id", "task_id", "operation", "ts_ms", "arrived_at")
-        ops = ops.withColumn(OPS_BATCH, utc_floor("arrived_at", 60))
-    return flag_late(keep_positive(ops), OPS_BATCH, "ts_ms", OPERATIONS_LAG_MS)
+    ops = read_table(spark, root, OPERATIONS, "op_id", "task_id", "operation", "ts_ms", "arrived_at")
+    ops = ops.withColumn(OPS_BATCH, utc_floor("arrived_at", 60))
+    flagged = flag_late(keep_positive(ops), OPS_BATCH, "ts_ms", OPERATIONS_LAG_MS)
+    return flagged.dropDuplicates(["op_id"]) if distinct else flagged
 
 
 def number_window_job(spark: SparkSession, root: str) -> DataFrame:
@@ -218,9 +219,12 @@ WINDOW w AS (ORDER BY ts_ms RANGE BETWEEN 4999 PRECEDING AND CURRENT ROW)
 
 
 def late_operations(spark: SparkSession, root: str) -> DataFrame:
-    """The operations the five-second window drops as late, with the watermark that rejected each."""
-    late = flagged_operations(spark, root).where(F.col("late"))
-    return late.select("op_id", "ts_ms", "arrived_at", F.col("watermark_ms").cast("bigint"))
+    """The operations the five-second window drops as late, with the watermark that rejected each.
+
+    They are written to a quarantine folder; the result is what it holds.
+    """
+    late = flagged_operations(spark, root, distinct=False).where(F.col("late")).dropDuplicates(["op_id"])
+    return written(late.select("op_id", "ts_ms", "arrived_at", F.col("watermark_ms").cast("bigint")), "late-operations")
 
 
 LATE_OPERATIONS_SQL = _OPS_STREAM_SQL + """
@@ -262,8 +266,14 @@ FROM raw LEFT JOIN per USING (batch_minute)
 
 
 def operations_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Each op_id once, as first delivered; nothing else is filtered."""
-    return operations_stream(spark, root).select("op_id", "task_id", "operation", "ts_ms", "arrived_at")
+    """Each op_id once, as first delivered; nothing else is filtered.
+
+    Deliveries are appended to a table unless it has their op_id, so one that is
+    loaded again, after a stop for example, adds nothing.
+    """
+    table = work_folder(spark, "operations")
+    insert_absent(spark, read_table(spark, root, OPERATIONS, "op_id", "task_id", "operation", "ts_ms", "arrived_at"), table, "op_id")
+    return spark.read.parquet(table)
 
 
 OPERATIONS_DEDUP_STREAM_SQL = "SELECT DISTINCT op_id, task_id, operation, ts_ms, arrived_at FROM operations"
@@ -285,7 +295,7 @@ def operations_validation_report(spark: SparkSession, root: str) -> DataFrame:
     per_id = per_id.withColumn(OPS_BATCH, utc_floor("arrived_at", 60))
     op = F.col("operation")
     marks = batch_watermarks(per_id, OPS_BATCH, "ts_ms", OPERATIONS_LAG_MS, kept=op > 0).drop("_batch_max_ms")
-    flagged = lookup_join(per_id, marks, [OPS_BATCH], how="left")
+    flagged = per_id.join(marks, [OPS_BATCH], "left")
     late = (op > 0) & F.coalesce(F.col("ts_ms") < F.col("watermark_ms"), F.lit(False))
 
     def n(cond):
@@ -316,11 +326,6 @@ FROM counts UNPIVOT (violations FOR rule IN (replay, null_operation, out_of_rang
 # ---------------------------------------------------------------- landing files, one per batch
 
 
-def file_scan_blocks(spark: SparkSession) -> int:
-    """Blocks for scans ordered by file: one batch per file grows with the data, so the scan is split."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def accepted_landing_rows(spark: SparkSession, root: str) -> DataFrame:
     """The ingest's accepted rows; each file is one micro-batch, in file_path order."""
     return landing.accepted_videos(landing_lines(spark, root))
@@ -330,7 +335,7 @@ def csv_total_views_job(spark: SparkSession, root: str) -> DataFrame:
     """Per file and touched category: the running total of views over this and earlier files."""
     rows = accepted_landing_rows(spark, root)
     return running_changelog(
-        rows, FILE_BATCH, ["category_id"], "views", "sum_views", how="sum", blocks=file_scan_blocks(spark)
+        rows, FILE_BATCH, ["category_id"], "views", "sum_views", how="sum"
     )
 
 
@@ -338,7 +343,7 @@ def csv_max_likes_job(spark: SparkSession, root: str) -> DataFrame:
     """Per file and touched category: the running maximum of likes, floored at zero."""
     rows = accepted_landing_rows(spark, root)
     return running_changelog(
-        rows, FILE_BATCH, ["category_id"], "likes", "max_likes", how="max", floor=0, blocks=file_scan_blocks(spark)
+        rows, FILE_BATCH, ["category_id"], "likes", "max_likes", how="max", floor=0
     )
 
 
@@ -351,16 +356,6 @@ def csv_batch_views_job(spark: SparkSession, root: str, shards: int = DEFAULT_SH
 def csv_peak_views_job(spark: SparkSession, root: str, category: int = 10) -> DataFrame:
     """Per accepted landing row of one category: the largest views over ten seconds of publish time."""
     rows = accepted_landing_rows(spark, root).where(F.col("category_id") == F.lit(category))
-    accepted = flag_late(rows, FILE_BATCH, "publish_time", 0, blocks=file_scan_blocks(spark)).where(~F.col("late"))
+    accepted = flag_late(rows, FILE_BATCH, "publish_time", 0).where(~F.col("late"))
     out = trailing_max(accepted.withColumn("t", F.col("publish_time")), ["category_id"], MAX_WINDOW_MS, dedup_key=None)
     return out.select("file_path", "line_no", "category_id", F.col("max_views").cast("int"), "begin_ms", "end_ms")
-
-
-def stream_csv_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Final rows of the file-stream scan: each file scanned once, as the batch scan does."""
-    return landing.scan_videos(landing_lines(spark, root))
-
-
-def landing_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Final accepted table of the streaming ingest: the batch ingest's rows, each file once."""
-    return landing.accepted_videos(landing_lines(spark, root))

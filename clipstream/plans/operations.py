@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clipstream.functions import seeded_full_int, seeded_uniform_int
 from clipstream.operators.custom import flat_map_rows
-from clipstream.operators.sinks import tag_source
+from clipstream.operators.sinks import tag_source, written
 from clipstream.sources.tables import INT_READINGS, OPERATIONS, first_arrivals, read_table
 
 OPERATION_COLUMNS = ("op_id", "task_id", "operation", "ts_ms", "arrived_at")
@@ -37,7 +37,7 @@ SELECT op_id, task_id, operation, ts_ms, arrived_at FROM operations WHERE operat
 def _positive_pair(row):
     """Row function of the filter demo: pass (operation, ts_ms) on when operation > 0."""
     op = row.operation
-    if op is not None and op == op and op > 0:
+    if op is not None and op > 0:
         return [(int(op), int(row.ts_ms))]
     return []
 
@@ -54,8 +54,8 @@ SELECT operation, ts_ms FROM operations WHERE operation > 0
 
 
 def sink_records(spark: SparkSession, root: str) -> DataFrame:
-    """Every operations record unchanged, tagged with the component that produced it."""
-    return tag_source(read_table(spark, root, OPERATIONS, *OPERATION_COLUMNS), OPERATIONS)
+    """Every operations record unchanged, tagged with the component that produced it, as written to a folder."""
+    return written(tag_source(read_table(spark, root, OPERATIONS, *OPERATION_COLUMNS), OPERATIONS), "operation-records")
 
 
 SINK_RECORDS_SQL = """

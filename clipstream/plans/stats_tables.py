@@ -13,16 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstream.operators.aggregates import floored_max, mean, total
-from clipstream.operators.joins import lookup_join
 from clipstream.operators.sinks import write_records
 from clipstream.operators.upsert import insert_absent, latest_by_key, upsert_latest
-from clipstream.plans.categories import (
-    CATEGORY_INGEST_JOB_SQL,
-    CATEGORY_UPSERT_JOB_SQL,
-    DEFAULT_REGION,
-    category_ingest_job,
-    category_upsert_job,
-)
+from clipstream.plans.categories import CATEGORY_INGEST_JOB_SQL, CATEGORY_UPSERT_JOB_SQL, DEFAULT_REGION, current_categories, listed_categories
+from clipstream.session import work_folder
 from clipstream.sources.tables import VIDEO_STATS, first_stat_rows, read_table
 
 STATS_COLUMNS = (
@@ -38,16 +32,18 @@ def statistics(spark: SparkSession, root: str, *columns: str) -> DataFrame:
 
 
 def stats_merge_job(spark: SparkSession, root: str) -> DataFrame:
-    """The feed keyed by ``stat_id``: one row per id with every column as delivered."""
-    return first_stat_rows(statistics(spark, root))
+    """The feed merged into a table keyed by ``stat_id``: one row per id with every column as delivered."""
+    table = work_folder(spark, "statistics")
+    run_stats_merge(spark, statistics(spark, root), table)
+    return spark.read.parquet(table)
 
 
 STATS_MERGE_JOB_SQL = "SELECT DISTINCT * FROM video_stats"
 
 
-def run_stats_merge(spark: SparkSession, deliveries: DataFrame, table_root: str) -> str:
+def run_stats_merge(spark: SparkSession, deliveries: DataFrame, table_root: str) -> None:
     """Add deliveries whose ``stat_id`` the table lacks; re-runs and restarts add no duplicates."""
-    return insert_absent(spark, deliveries.select(*STATS_COLUMNS), table_root, "stat_id")
+    insert_absent(spark, deliveries.select(*STATS_COLUMNS), table_root, "stat_id")
 
 
 LATEST_COLUMNS = ("title", "category_id", "views", "likes", "dislikes", "comment_count")
@@ -55,9 +51,15 @@ LATEST_ORDER = ("snapshot_time", "stat_id")
 
 
 def latest_video_stats_job(spark: SparkSession, root: str) -> DataFrame:
-    """One row per video: its newest snapshot (greatest snapshot_time, then greatest stat_id)."""
-    rows = statistics(spark, root, "video_id", *LATEST_ORDER, *LATEST_COLUMNS)
-    latest = latest_by_key(rows, ["video_id"], LATEST_ORDER)
+    """One row per video, upserted: its newest snapshot (greatest snapshot_time, then greatest stat_id)."""
+    table = work_folder(spark, "latest-statistics")
+    run_latest_video_stats(spark, statistics(spark, root, "video_id", *LATEST_ORDER, *LATEST_COLUMNS), table)
+    return latest_video_stats(spark, table)
+
+
+def latest_video_stats(spark: SparkSession, table: str) -> DataFrame:
+    """The current row of each video in an upserted table."""
+    latest = latest_by_key(spark.read.parquet(table), ["video_id"], LATEST_ORDER)
     return latest.select("video_id", "stat_id", "snapshot_time", *LATEST_COLUMNS)
 
 
@@ -73,10 +75,10 @@ FROM video_stats GROUP BY video_id
 """
 
 
-def run_latest_video_stats(spark: SparkSession, batch: DataFrame, table_root: str) -> str:
+def run_latest_video_stats(spark: SparkSession, batch: DataFrame, table_root: str) -> None:
     """Upsert one batch into the per-video table; an older snapshot never replaces a newer one."""
     rows = batch.select("video_id", *LATEST_ORDER, *LATEST_COLUMNS)
-    return upsert_latest(spark, rows, table_root, ["video_id"], LATEST_ORDER)
+    upsert_latest(spark, rows, table_root, ["video_id"], LATEST_ORDER)
 
 
 CLEAN = "clean"
@@ -105,13 +107,12 @@ def checked_stats(stats: DataFrame) -> DataFrame:
 def stats_clean_split(spark: SparkSession, root: str) -> DataFrame:
     """Per stat_id: clean or quarantined, with the first failing reason.
 
-    The reason is decided where each row is read; copies share it, so only
-    ``stat_id`` and the reason cross the de-duplicating shuffle.
+    Both kinds are written as tables with all their columns; the result lists them.
     """
-    stats = statistics(spark, root, "stat_id", "category_id", "publish_time", *COUNTERS)
-    reasons = first_stat_rows(stats.select("stat_id", quarantine_reason().alias("reason")))
-    status = F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINED))
-    return reasons.select("stat_id", status.alias("status"), "reason")
+    table = work_folder(spark, "checked-statistics")
+    run_stats_clean_split(statistics(spark, root), f"{table}/clean", f"{table}/quarantine")
+    clean = spark.read.parquet(f"{table}/clean").select("stat_id", F.lit(CLEAN).alias("status"), F.lit(None).cast("string").alias("reason"))
+    return clean.union(spark.read.parquet(f"{table}/quarantine").select("stat_id", F.lit(QUARANTINED), "reason"))
 
 
 STATS_CLEAN_SPLIT_SQL = """
@@ -146,7 +147,7 @@ STATS_RULES = (
 
 def known_category_ids(spark: SparkSession, root: str) -> DataFrame:
     """Every category id text named by a readable category list."""
-    return category_ingest_job(spark, root).select(F.col("category_id").alias("_known_id")).distinct()
+    return listed_categories(spark, root).select(F.col("category_id").alias("_known_id")).distinct()
 
 
 def rule_counts(counts: DataFrame, rules) -> DataFrame:
@@ -168,7 +169,7 @@ def stats_validation_report(spark: SparkSession, root: str) -> DataFrame:
         spark, root, "stat_id", "category_id", "publish_time", "snapshot_time", "ingested_at", "region_code", *COUNTERS
     )
     known = known_category_ids(spark, root).withColumnRenamed("_known_id", "_id_text").withColumn("_known", F.lit(True))
-    rows = lookup_join(stats.withColumn("_id_text", F.col("category_id").cast("string")), known, ["_id_text"], how="left")
+    rows = stats.withColumn("_id_text", F.col("category_id").cast("string")).join(known, ["_id_text"], "left")
     negative = F.lit(False)
     for c in COUNTERS:
         negative = negative | F.coalesce(F.col(c) < 0, F.lit(False))
@@ -178,7 +179,7 @@ def stats_validation_report(spark: SparkSession, root: str) -> DataFrame:
         "null_publish_time": F.col("publish_time").isNull(),
         "null_views": F.col("views").isNull(),
         "negative_counter": negative,
-        "bad_region": ~F.coalesce(F.col("region_code").rlike("^[A-Z]{2}$"), F.lit(False)),
+        "bad_region": ~F.coalesce(F.col("region_code").rlike(r"\A[A-Z]{2}\z"), F.lit(False)),
         "late_arrival": F.coalesce(F.col("ingested_at") > F.col("snapshot_time") + F.expr("INTERVAL 1 HOUR"), F.lit(False)),
     }
     mask = sum((F.when(cond, F.lit(1 << bit)).otherwise(F.lit(0)) for bit, cond in enumerate(checks.values())), F.lit(0))
@@ -206,11 +207,10 @@ def category_views_report(spark: SparkSession, root: str, region: str = DEFAULT_
     per_category = rows.groupBy("category_id").agg(
         total("views").alias("sum_views"), mean("views").alias("avg_views"), floored_max("likes").alias("max_likes")
     )
-    titles = category_upsert_job(spark, root).where(F.col("region_code") == region).select(
+    titles = current_categories(listed_categories(spark, root)).where(F.col("region_code") == region).select(
         F.col("category_id").alias("_id_text"), "title"
     )
-    labelled = lookup_join(per_category.withColumn("_id_text", F.col("category_id").cast("string")), titles,
-                           ["_id_text"], how="left")
+    labelled = per_category.withColumn("_id_text", F.col("category_id").cast("string")).join(titles, ["_id_text"], "left")
     return labelled.select("category_id", "title", "sum_views", "avg_views", "max_likes")
 
 
@@ -260,11 +260,10 @@ def category_title_views(spark: SparkSession, root: str, region: str = DEFAULT_R
     per_id = first_stat_rows(stats).where(F.col("category_id").isNotNull()).groupBy("category_id").agg(
         total("views").alias("sum_views")
     )
-    titles = category_upsert_job(spark, root).where(F.col("region_code") == region).select(
+    titles = current_categories(listed_categories(spark, root)).where(F.col("region_code") == region).select(
         F.col("category_id").alias("_id_text"), "title"
     )
-    labelled = lookup_join(per_id.withColumn("_id_text", F.col("category_id").cast("string")), titles,
-                           ["_id_text"], how="left")
+    labelled = per_id.withColumn("_id_text", F.col("category_id").cast("string")).join(titles, ["_id_text"], "left")
     return labelled.groupBy("title").agg(
         F.count(F.lit(1)).alias("categories"), F.sum("sum_views").cast("bigint").alias("sum_views")
     )

@@ -42,7 +42,7 @@ def trailing_sums(events: DataFrame, keys=(), length_ms: int = SUM_WINDOW_MS, de
         keys=keys,
         dedup_key=dedup_key,
         value_name="sum_of_operations",
-        value=lambda w: F.sum(F.col("operation").cast("bigint")).over(w),
+        value=(F.sum, F.col("operation").cast("bigint")),
     )
 
 
@@ -91,7 +91,7 @@ def trailing_first_value(spark: SparkSession, root: str) -> DataFrame:
         time_ms="ts_ms",
         length_ms=SUM_WINDOW_MS,
         dedup_key="op_id",
-        columns={"_first": lambda w: F.min(_event_order()).over(w)},
+        columns={"_first": (F.min, _event_order())},
     )
     return out.select(
         "op_id", F.col("_first.op_id").alias("first_op_id"), F.col("_first.operation").alias("first_operation")
@@ -113,7 +113,7 @@ def frame_events(events: DataFrame, length_ms: int = SUM_WINDOW_MS) -> DataFrame
         time_ms="ts_ms",
         length_ms=length_ms,
         dedup_key="op_id",
-        columns={"_frame": lambda w: F.collect_list(_event_order()).over(w)},
+        columns={"_frame": (F.collect_list, _event_order())},
     )
     ordered = F.array_sort(F.col("_frame"))
     frame = F.transform(
@@ -177,7 +177,7 @@ def int_trailing_sum(spark: SparkSession, root: str) -> DataFrame:
         length_ms=SUM_WINDOW_MS,
         keys=["task_id"],
         value_name="window_sum",
-        value=lambda w: F.sum(F.col("random_int").cast("bigint")).over(w),
+        value=(F.sum, F.col("random_int").cast("bigint")),
     )
     return out.select("reading_id", "task_id", "window_sum", "begin_ms", "end_ms")
 
@@ -212,7 +212,7 @@ def trailing_max(rows: DataFrame, keys, length_ms: int = MAX_WINDOW_MS, dedup_ke
         keys=keys,
         dedup_key=dedup_key,
         value_name="max_views",
-        value=lambda w: F.max("views").over(w),
+        value=(F.max, "views"),
     )
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from clipstream.functions import bracket_line, epoch_ms, labelled_line
 from clipstream.operators.aggregates import floored_max, mean, total
 from clipstream.operators.custom import accumulate_by_group, combine_by_key
+from clipstream.operators.sinks import write_lines, written
+from clipstream.session import work_folder
 from clipstream.sources.tables import VIDEO_STATS, first_stat_rows, read_table
 
 
@@ -96,7 +98,7 @@ GROUP BY 1, 2, 3
 
 def normalised_region(region_code: str = "region_code"):
     """Trending region with surrounding white space removed and letters upper-cased."""
-    return F.upper(F.trim(F.col(region_code)))
+    return F.upper(F.regexp_replace(F.col(region_code), r"^\s+|\s+$", ""))
 
 
 def region_category_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -196,9 +198,14 @@ SELECT stat_id, category_id, views, likes, publish_time FROM video_stats WHERE c
 
 
 def sink_values(spark: SparkSession, root: str) -> DataFrame:
-    """Each statistics row as ``[category_id, views, likes, publish_ms]``, nulls written as null."""
+    """Each statistics row as ``[category_id, views, likes, publish_ms]``, nulls written as null.
+
+    The lines are written as text beside the records that they come from.
+    """
     rows = first_stat_rows(read_table(spark, root, VIDEO_STATS, "stat_id", "category_id", "views", "likes", "publish_time"))
-    return rows.select("stat_id", bracket_line("category_id", "views", "likes", epoch_ms("publish_time")).alias("line"))
+    lines = written(rows.select("stat_id", bracket_line("category_id", "views", "likes", epoch_ms("publish_time")).alias("line")), "value-records")
+    write_lines(lines, "line", work_folder(spark, "value-lines"))
+    return lines
 
 
 SINK_VALUES_SQL = """
@@ -213,8 +220,12 @@ TOTALS_LABEL = "PERSISTENT AGGREGATE RESULTS"
 
 
 def sink_tap(spark: SparkSession, root: str) -> DataFrame:
-    """Category totals with the labelled line a tap prints beside them; the totals pass on unchanged."""
-    totals = sum_views_by_category(spark, root)
+    """Category totals with the labelled line a tap writes beside them; the totals pass on unchanged.
+
+    The totals go to the main sink, and the lines to a text side output.
+    """
+    totals = written(sum_views_by_category(spark, root), "category-totals")
+    write_lines(totals, labelled_line(TOTALS_LABEL, "category_id", "sum_views"), work_folder(spark, "category-lines"))
     return totals.withColumn("line", labelled_line(TOTALS_LABEL, "category_id", "sum_views"))
 
 
@@ -248,9 +259,9 @@ COMBINER_AGGREGATE_SQL = MAX_LIKES_BY_CATEGORY_SQL
 def _add_numeric_text(state: int, row) -> int:
     """Accumulator step of the demo: add the views field's decimal text read as a 64-bit integer."""
     v = row.views
-    if v is None or v != v:
+    if v is None:
         return state
-    text = str(int(v))
+    text = str(v)
     return state + int(text) if re.fullmatch(r"[+-]?[0-9]+", text) else state
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,13 @@ def shared_folder(spark: SparkSession, purpose: str, fallback: str | None = None
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new shared folder for what a job writes; a single-machine session may leave its place unset."""
+    single_machine = spark.sparkContext.master.split("[")[0] == "local"
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return shared_folder(spark, purpose, tempfile.mkdtemp(prefix="clipstream-") if single_machine and not configured else None)
+
+
 def table_path(root: str, name: str) -> str:
     """Path of one Parquet table under a data folder."""
     return os.path.join(root, f"{name}.parquet")

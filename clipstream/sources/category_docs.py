@@ -1,9 +1,9 @@
 """Category-list documents: multi-line JSON bodies with an ordered ``items`` array.
 
-A body is parsed with a declared nested schema.  In the tolerant mode a body
-that is not JSON lands in a corrupt-record column, so it can be quarantined by
-``doc_id`` while the other documents still load; in the strict mode any
-malformed body fails the job.  Item order is meaningful and kept as ``pos``.
+A body must be one JSON value and nothing else; its fields are then read with a
+declared nested schema, where a field of another type is null.  In the tolerant
+mode a body that is not JSON gives null, so it can be quarantined by ``doc_id``
+while the other documents still load; in the strict mode it fails the job.  Item order is meaningful and kept as ``pos``.
 """
 
 from __future__ import annotations
@@ -16,29 +16,29 @@ ITEM_TYPE = (
     "snippet:struct<channelId:string,title:string,assignable:boolean>>"
 )
 DOCUMENT_SCHEMA = f"kind string, etag string, items array<{ITEM_TYPE}>"
-_CORRUPT = "_corrupt_record"
 
 MALFORMED_JSON = "malformed_json"
 NO_ITEMS = "no_items"
 
 
 def parse_body(body: Column | str, strict: bool = False) -> Column:
-    """The body as a struct; strict parsing raises on a malformed document."""
+    """The body as a struct; null, or with ``strict`` an error, if it is not one JSON value.
+
+    Parsers stop at the end of the first value.  Inside brackets the same text must
+    be a list of one, which text behind the value or a second value is not.
+    """
     body = F.col(body) if isinstance(body, str) else body
-    if strict:
-        return F.from_json(body, DOCUMENT_SCHEMA, {"mode": "FAILFAST"})
-    return F.from_json(
-        body,
-        f"{DOCUMENT_SCHEMA}, {_CORRUPT} string",
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
-    )
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    one_value = F.try_parse_json(body).isNotNull() & F.try_variant_get(alone, "$[0]", "variant").isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    malformed = F.raise_error(F.lit("category document is not valid JSON")) if strict else F.lit(None)
+    return F.when(F.coalesce(one_value, F.lit(False)), F.from_json(body, DOCUMENT_SCHEMA)).otherwise(malformed)
 
 
 def parsed_documents(docs: DataFrame) -> DataFrame:
     """Documents with ``_doc`` (parsed) and ``reject`` (null when the document is readable)."""
     parsed = docs.withColumn("_doc", parse_body("body"))
     reject = (
-        F.when(F.col("_doc").isNull() | F.col(f"_doc.{_CORRUPT}").isNotNull(), F.lit(MALFORMED_JSON))
+        F.when(F.col("_doc").isNull(), F.lit(MALFORMED_JSON))
         .when(F.col("_doc.items").isNull(), F.lit(NO_ITEMS))
     )
     return parsed.withColumn("reject", reject)

@@ -33,8 +33,6 @@ from clipstream.streaming.trailing_state import trailing_stream
 
 TOTALS_LABEL = "PERSISTENT AGGREGATE RESULTS"
 BATCH_LABEL = "AGGREGATE RESULTS"
-# First copies are recognised for this long after their arrival time; re-deliveries come later.
-REDELIVERY_HORIZON = "7 days"
 
 
 # ---------------------------------------------------------------- sources
@@ -63,9 +61,13 @@ def landing_file_stream(spark: SparkSession, folder: str, files_per_batch: int =
     return raw.select(rel.alias("file_path"), F.col("value").alias("content"))
 
 
-def first_copies(stream: DataFrame, key: str, arrival: str) -> DataFrame:
-    """Drop re-delivered copies of ``key`` inside the stream; state expires after the horizon."""
-    return stream.withWatermark(arrival, REDELIVERY_HORIZON).dropDuplicatesWithinWatermark([key])
+def first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Drop re-delivered copies of ``key`` inside the stream, however late either copy comes.
+
+    The state holds every id seen and never expires, since a back-filled file may be
+    months old.  For long streams keep it on disk (Spark's RocksDB state store).
+    """
+    return stream.dropDuplicates([key])
 
 
 def parsed_landing_rows(files: DataFrame) -> DataFrame:
@@ -219,10 +221,11 @@ def trailing_window_job(
 
 
 def landing_ingest_stream_job(
-    files: DataFrame, *, accepted_path: str, quarantine_path: str, checkpoint: str, scan_path: str | None = None
+    files: DataFrame, *, checkpoint: str, accepted_path: str | None = None, quarantine_path: str | None = None, scan_path: str | None = None
 ) -> StreamingQuery:
     """Parse landing files as they arrive: accepted rows and quarantined lines, per micro-batch.
 
+    ``scan_path`` gets every data line, typed.  Only the outputs that have a path are written.
     The checkpoint records which files were read, so a restart neither skips
     nor re-reads a file; a re-run batch overwrites its own output.
     """
@@ -231,13 +234,14 @@ def landing_ingest_stream_job(
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            _write_batch(
-                batch.where(F.col("status") == landing.ACCEPTED).select(*landing.VIDEO_COLUMNS), accepted_path, batch_id
-            )
-            rejected = batch.where(F.col("status") == landing.QUARANTINED).select(
-                "file_path", "line_no", F.col("line").alias("text"), "reason"
-            )
-            _write_batch(rejected, quarantine_path, batch_id)
+            if accepted_path is not None:
+                accepted = batch.where(F.col("status") == landing.ACCEPTED).select(*landing.VIDEO_COLUMNS)
+                _write_batch(accepted, accepted_path, batch_id)
+            if quarantine_path is not None:
+                rejected = batch.where(F.col("status") == landing.QUARANTINED).select(
+                    "file_path", "line_no", F.col("line").alias("text"), "reason"
+                )
+                _write_batch(rejected, quarantine_path, batch_id)
             if scan_path is not None:
                 scanned = batch.where(~F.col("status").isin(landing.HEADER, landing.BLANK)).select(*landing.VIDEO_COLUMNS)
                 _write_batch(scanned, scan_path, batch_id)
@@ -249,7 +253,7 @@ def landing_ingest_stream_job(
 
 def dedup_stream_job(ops: DataFrame, *, out_path: str, checkpoint: str) -> StreamingQuery:
     """Append each op_id once, however often it is re-delivered; survives restarts via the checkpoint."""
-    firsts = first_copies(ops, "op_id", "arrived_at")
+    firsts = first_copies(ops, "op_id")
     return firsts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).format("parquet").start(out_path)
 
 

@@ -89,21 +89,19 @@ def test_strict_reads_fail_on_malformed_and_empty(spark, sf01):
 
 
 def test_upsert_is_idempotent_and_keeps_newest(spark, sf01, scratch):
-    from clipstream.operators.upsert import current_snapshot
-
     docs = cat.documents(spark, sf01)
     root = f"{scratch}/categories"
     late = docs.where("fetched_at >= '2024-02-15'")
     early = docs.where("fetched_at < '2024-02-15'")
     cat.run_category_upsert(spark, late, root)
     cat.run_category_upsert(spark, early, root)
-    first = sorted(current_snapshot(spark, root).drop("doc_id", "pos").collect())
+    first = sorted(cat.stored_categories(spark, root).collect())
     cat.run_category_upsert(spark, docs, root)
-    again = sorted(current_snapshot(spark, root).drop("doc_id", "pos").collect())
+    again = sorted(cat.stored_categories(spark, root).collect())
     assert first == again
     expected = cat.category_upsert_job(spark, sf01)
     assert sorted(expected.select("region_code", "category_id", "last_fetched_at", "title", "assignable").collect()) == \
-        sorted(current_snapshot(spark, root).select("region_code", "category_id", "last_fetched_at", "title", "assignable").collect())
+        sorted(cat.stored_categories(spark, root).select("region_code", "category_id", "last_fetched_at", "title", "assignable").collect())
 
 
 def test_long_feed_is_generated_in_chunks_across_tasks(spark, sf01):

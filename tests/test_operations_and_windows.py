@@ -48,7 +48,7 @@ def test_bucket_width_never_changes_a_result(spark, bucket_ms):
     df = spark.createDataFrame(F3_ROWS, "operation int, ts_ms long").where("operation > 0")
     out = trailing_extent(
         df, time_ms="ts_ms", length_ms=5000, value_name="s",
-        value=lambda w: F.sum("operation").over(w), bucket_ms=bucket_ms,
+        value=(F.sum, "operation"), bucket_ms=bucket_ms,
     )
     got = sorted((r.s, r.begin_ms, r.end_ms) for r in out.collect())
     assert got == F3_EXPECTED
@@ -142,7 +142,7 @@ def test_keyed_window_with_copies_equals_brute_force(spark, bucket_ms):
     rows = events + [events[i] for i in rng.sample(range(1500), 200)]
     df = spark.createDataFrame(rows, "id long, k string, t long, v long")
     out = trailing_extent(df, time_ms="t", length_ms=10_000, keys=["k"], value_name="m",
-                          value=lambda w: F.max("v").over(w), bucket_ms=bucket_ms, dedup_key="id")
+                          value=(F.max, "v"), bucket_ms=bucket_ms, dedup_key="id")
     got = {r.id: (r.m, r.begin_ms, r.end_ms) for r in out.collect()}
     assert len(got) == out.count() == 1500
     by_key = {}

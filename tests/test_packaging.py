@@ -19,7 +19,7 @@ def test_python_operators_run_without_the_package_on_workers(tmp_path):
         df = spark.createDataFrame([(1, 5), (1, -2), (2, None)], "k int, v long")
         out = combine_by_key(df, ["k"], "v", init=int, combine=max, zero=lambda: 0, result_name="m")
         assert sorted(map(tuple, out.collect())) == [(1, 5), (2, 0)]
-        rows = flat_map_rows(df, lambda r: [(r.k,)] if r.v == r.v and r.v > 0 else [], "k int").collect()
+        rows = flat_map_rows(df, lambda r: [(r.k,)] if r.v is not None and r.v > 0 else [], "k int").collect()
         assert sorted(r.k for r in rows) == [1]
         print("ok")
         """

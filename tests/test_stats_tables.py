@@ -25,7 +25,7 @@ def test_matches_duckdb(spark, scale, query, sql):
 
 
 def test_merge_job_is_idempotent_across_reruns(spark, sf01, scratch):
-    from clipstream.operators.upsert import current_snapshot
+    from clipstream.operators.upsert import stored_rows
 
     stats = st.statistics(spark, sf01)
     root = f"{scratch}/stats"
@@ -33,18 +33,16 @@ def test_merge_job_is_idempotent_across_reruns(spark, sf01, scratch):
     st.run_stats_merge(spark, hours, root)
     st.run_stats_merge(spark, hours, root)
     st.run_stats_merge(spark, stats, root)
-    table = current_snapshot(spark, root)
+    table = stored_rows(spark, root)
     assert table.count() == table.select("stat_id").distinct().count() == stats.select("stat_id").distinct().count()
 
 
 def test_latest_upsert_ignores_older_late_snapshots(spark, sf01, scratch):
-    from clipstream.operators.upsert import current_snapshot
-
     stats = st.statistics(spark, sf01)
     root = f"{scratch}/latest"
     st.run_latest_video_stats(spark, stats.where("snapshot_time >= '2024-02-10'"), root)
     st.run_latest_video_stats(spark, stats.where("snapshot_time < '2024-02-10'"), root)
-    got = sorted(current_snapshot(spark, root).select("video_id", "stat_id", "views").collect())
+    got = sorted(st.latest_video_stats(spark, root).select("video_id", "stat_id", "views").collect())
     want = sorted(st.latest_video_stats_job(spark, sf01).select("video_id", "stat_id", "views").collect())
     assert got == want
 

@@ -80,7 +80,7 @@ def test_trailing_stream_matches_fixture_and_batch_form(spark, scratch):
     rows = spark.createDataFrame(pd.concat(_f3_frames()[:-1])).where("operation > 0")
     accepted = flag_late(rows, "wave", "ts_ms", 1000).where(~F.col("late"))
     batch = trailing_extent(accepted, time_ms="ts_ms", length_ms=5000, value_name="s",
-                            value=lambda w: F.sum("operation").over(w))
+                            value=(F.sum, "operation"))
     assert got == sorted((r.s, r.begin_ms, r.end_ms) for r in batch.collect())
 
 
@@ -93,7 +93,7 @@ def test_running_totals_survive_a_restart(spark, sf001, scratch):
     schema = "stat_id long, category_id int, views long, ingested_at timestamp, wave int"
 
     def run():
-        rows = jobs.first_copies(jobs.table_stream(spark, src, schema), "stat_id", "ingested_at")
+        rows = jobs.first_copies(jobs.table_stream(spark, src, schema), "stat_id")
         rows = rows.where("category_id IS NOT NULL")
         q = jobs.running_aggregate_job(rows, key="category_id", value="views", name="sum_views", how="sum",
                                        batch_col="wave", out_path=out, lines_path=f"{scratch}/lines",
