@@ -132,6 +132,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     rows that share an id count as one document.
     """
     found = repeated_windows(docs, id_column, text_column, window_words).select(F.col("id").alias("_id"), F.col("hashes").alias("_repeats"))
-    done = docs.join(found, F.col(id_column) == F.col("_id"), "left").withColumn("_cut", _cut_column(F.col(text_column), F.col("_repeats"), window_words))
+    done = docs.join(found, F.col(id_column) == F.col("_id"), "left")
+    # Out of an array of one, so that no later filter calls the function a second time.
+    done = done.select("*", F.explode(F.array(_cut_column(F.col(text_column), F.col("_repeats"), window_words))).alias("_cut"))
     columns = [F.col("_cut.text").alias(c) if c == text_column else F.col(c) for c in docs.columns if c != removed_column]
     return done.select(*columns, F.col("_cut.n_removed").alias(removed_column))
