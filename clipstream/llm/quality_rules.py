@@ -94,6 +94,13 @@ def judge(measured: DataFrame, host_column: str = "source", most_failures: float
     return joined.withColumn("kept", ~F.col("base_failed") & (F.col("host_failure_rate") <= most_failures))
 
 
-def keep_good_documents(docs: DataFrame, text_column: str = "text", host_column: str = "source") -> DataFrame:
-    """The documents that the rules and the verdict on their host let pass."""
-    return judge(measure(docs, text_column), host_column).filter("kept").select(docs.columns)
+def keep_good_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> DataFrame:
+    """The documents that the rules and the verdict on their host let pass.
+
+    Verdicts are worked out without the texts and found again by id and text digest, so
+    rows that share an id are judged one by one.
+    """
+    digest = F.xxhash64(text_column)
+    rows = docs.select(F.col(id_column).alias("_id"), F.col(host_column).alias("_source"), digest.alias("_digest"), F.col(text_column).alias("_text"))
+    kept = judge(measure(rows, "_text").drop("_text"), "_source").filter("kept")
+    return docs.join(kept, F.col(id_column).eqNullSafe(F.col("_id")) & F.col(host_column).eqNullSafe(F.col("_source")) & (digest == F.col("_digest")), "left_semi")
