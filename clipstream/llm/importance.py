@@ -48,7 +48,8 @@ def log_ratios(docs: DataFrame, good: DataFrame, id_column: str = "doc_id", text
 
     ``good`` holds the ids of the documents known to be good.
     """
-    marked = good.select(F.col(id_column).alias("_id")).distinct()
+    # Labels grow with the corpus, so they are never broadcast.
+    marked = good.select(F.col(id_column).alias("_id")).distinct().hint("merge")
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(marked, F.col("id") == F.col("_id"), "left")
     counted = rows.select("text", F.col("_id").isNotNull().alias("good")).mapInArrow(_counts, "bucket long, n_all long, n_good long").groupBy("bucket").agg(F.sum("n_all").alias("n_all"), F.sum("n_good").alias("n_good")).toPandas()
     n = np.ones((2, 1 << BITS))
