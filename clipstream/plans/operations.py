@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clipstream.functions import seeded_full_int, seeded_uniform_int
 from clipstream.operators.custom import flat_map_rows
@@ -113,3 +114,27 @@ FULL_INT_SUM_BY_TASK_SQL = """
 SELECT task_id, COUNT(*) AS readings, CAST(SUM(CAST(random_int AS BIGINT)) AS BIGINT) AS sum_int
 FROM int_readings GROUP BY task_id
 """
+
+
+def operations_gap_report(spark: SparkSession, root: str, gap_ms: int = 5_000) -> DataFrame:
+    """Per producer task, its runs of ticks: maximal series without a step of more than ``gap_ms``.
+
+    Every operation is a tick, whatever its value; replays count once.  ``gap_after_ms``
+    is the time to the task's next run, null after the last.
+    """
+    ticks = first_arrivals(read_table(spark, root, OPERATIONS, "op_id", "task_id", "ts_ms")).groupBy("task_id", "ts_ms").agg(F.count("*").alias("n"))
+    in_time = Window.partitionBy("task_id").orderBy("ts_ms")
+    starts = F.coalesce(F.col("ts_ms") - F.lag("ts_ms").over(in_time) > gap_ms, F.lit(True)).cast("int")
+    numbered = ticks.withColumn("_start", starts).withColumn("_run", F.sum("_start").over(in_time))
+    runs = numbered.groupBy("task_id", "_run").agg(F.min("ts_ms").alias("run_start_ms"), F.max("ts_ms").alias("run_end_ms"), F.sum("n").alias("ticks"))
+    following = F.lead("run_start_ms").over(Window.partitionBy("task_id").orderBy("run_start_ms"))
+    return runs.select("task_id", "run_start_ms", "run_end_ms", "ticks", (following - F.col("run_end_ms")).alias("gap_after_ms"))
+
+
+OPERATIONS_GAP_REPORT_SQL = """
+WITH ticks AS (SELECT DISTINCT op_id, task_id, ts_ms FROM operations),
+steps AS (SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY task_id ORDER BY ts_ms, op_id) AS step FROM ticks),
+runs AS (SELECT *, count(*) FILTER (WHERE step > 5000) OVER (PARTITION BY task_id ORDER BY ts_ms, op_id) AS run FROM steps),
+ends AS (SELECT task_id, min(ts_ms) AS run_start_ms, max(ts_ms) AS run_end_ms, count(*) AS ticks FROM runs GROUP BY task_id, run)
+SELECT *, lead(run_start_ms) OVER (PARTITION BY task_id ORDER BY run_start_ms) - run_end_ms AS gap_after_ms FROM ends
+"""
