@@ -155,9 +155,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
-def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """The documents without near duplicates: of each component, the one with the smallest id."""
-    found = near_duplicates(docs, **options)
-    key = options.get("id_column", "doc_id")
-    kept = found.filter(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
+def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """The documents without near duplicates: of each component, the one with the smallest id.
+
+    Null ids count as larger than all others, and rows with one are told apart by their
+    texts.  Rows that share an id count as one document, and one of them stays.
+    """
+    unnamed = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(text_column), 2)
+    rows = docs.withColumn("_key", F.coalesce(F.col(id_column).cast("long"), unnamed))
+    found = near_duplicates(rows, "_key", text_column, **options)
+    kept = found.filter("_key = component_id").select("_key").distinct()
+    return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)

@@ -28,6 +28,12 @@ def test_near_duplicates(docs):
         assert {r.doc_id for r in kept.collect()} == {b for _, b in found} and kept.count() == len({b for _, b in found})
 
 
+def test_documents_without_an_id_stay_unless_they_are_copies(spark):
+    rows = [(None, WORDS), (None, WORDS), (None, "another text"), (9, "a text of its own"), (None, "a text of its own")]
+    found = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(None, WORDS), (None, "another text"), (9, "a text of its own")} and len(found) == 3
+
+
 def test_repeated_passages(docs):
     found = {r.doc_id: r for r in substrings.remove_repeated_passages(docs).collect()}
     if found:
@@ -63,6 +69,14 @@ def test_mixing(docs):
     assert mixing.mixed_documents(docs).count() >= min(1, len(found))
 
 
+def test_the_mix_holds_the_words_that_it_takes(spark):
+    rows = [(i, f"w{i} " * (i % 7), "abc"[i % 3]) for i in range(300)] + [(None, "one two", None), (5, "x y z", "c"), (5, "x y z", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = {r.doc_id: r.n for r in mixing.mix(docs).groupBy("doc_id").agg(F.sum("taken").alias("n")).collect() if r.n}
+    held = mixing.mixed_documents(docs).groupBy("doc_id").agg(F.sum(F.size(F.split(F.trim("text"), " +"))).alias("n"))
+    assert {r.doc_id: r.n for r in held.collect()} == taken
+
+
 def test_water_filling_reshares_what_clamped_sources_leave(spark):
     sources = spark.createDataFrame([("a", 10, 5.0), ("b", 100, 2.0), ("c", 100, 1.0)], "source string, source_size long, weight double")
     found = {r.source: r.target for r in mixing.water_fill(sources, 200.0, 2.0).collect()}
