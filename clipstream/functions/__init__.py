@@ -17,6 +17,7 @@ from clipstream.functions.columns import (
     strict_int,
     strict_long,
     strip_line_marks,
+    utc_date,
     utc_floor,
 )
 from clipstream.functions.random import seeded_full_int, seeded_uniform_int
@@ -35,5 +36,6 @@ __all__ = [
     "strict_int",
     "strict_long",
     "strip_line_marks",
+    "utc_date",
     "utc_floor",
 ]

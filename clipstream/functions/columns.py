@@ -57,6 +57,11 @@ def utc_floor(ts: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds(F.floor(secs / F.lit(seconds)) * F.lit(seconds))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
+
+
 def epoch_ms(ts: Column | str) -> Column:
     """Epoch milliseconds of a timestamp column (sub-millisecond digits dropped)."""
     return F.unix_millis(_col(ts))

@@ -250,3 +250,37 @@ SELECT s AS seq, json_extract_string(arr[CAST(s % len(arr) AS INTEGER) + 1], '$.
        1704067200000 + 1000 * s AS ts_ms, 'title_feed' AS source
 FROM items, generate_series(0, 9999) AS t(s)
 """
+
+
+def category_titles_feed_by_region(
+    spark: SparkSession, root: str, ticks: int = 10_000, start_ms: int = FEED_START_MS, interval_ms: int = FEED_INTERVAL_MS
+) -> DataFrame:
+    """Each region's latest usable category list replayed round-robin as a timed title feed of ``ticks`` records.
+
+    Usable are valid documents with at least one item.  The feeds are written with
+    one folder per region, so that a dashboard reads only its own.
+    """
+    usable = cd.parsed_documents(documents(spark, root)).where(F.col("reject").isNull() & (F.size("_doc.items") > 0))
+    titles = F.transform(F.col("_doc.items"), lambda item: item["snippet"]["title"])
+    latest = latest_by_key(usable.select("region_code", "fetched_at", "doc_id", titles.alias("titles")), ["region_code"], ["fetched_at", "doc_id"])
+    feeds = explode_ticks(latest, ticks, spread_by=["region_code"]).select(
+        "region_code",
+        F.col("seq").cast("bigint").alias("seq"),
+        F.element_at("titles", (F.pmod(F.col("seq"), F.size("titles")) + 1).cast("int")).alias("title"),
+        (F.lit(start_ms) + F.col("seq") * F.lit(interval_ms)).cast("bigint").alias("ts_ms"),
+    )
+    path = work_folder(spark, "title-feeds")
+    feeds.withColumn("region", F.col("region_code")).write.partitionBy("region").parquet(path)
+    return spark.read.schema(feeds.schema).parquet(path).select(feeds.columns)
+
+
+CATEGORY_TITLES_FEED_BY_REGION_SQL = """
+WITH ok AS (
+  SELECT region_code, doc_id, fetched_at, CAST(json_extract(body, '$.items') AS JSON[]) AS arr
+  FROM category_docs WHERE json_valid(body) AND json_type(json_extract(body, '$.items')) = 'ARRAY'
+    AND json_array_length(json_extract(body, '$.items')) > 0
+  QUALIFY row_number() OVER (PARTITION BY region_code ORDER BY fetched_at DESC, doc_id DESC) = 1)
+SELECT region_code, s AS seq, json_extract_string(arr[CAST(s % len(arr) AS INTEGER) + 1], '$.snippet.title') AS title,
+       1704067200000 + 1000 * s AS ts_ms
+FROM ok, generate_series(0, 9999) AS t(s)
+"""

@@ -218,6 +218,37 @@ WINDOW w AS (ORDER BY ts_ms RANGE BETWEEN 4999 PRECEDING AND CURRENT ROW)
 """
 
 
+def trailing_sum_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per accepted operation: the minute batch that could first emit its trailing sum, and the wait until then.
+
+    A sum is final once the watermark before a batch lies beyond the event's time.
+    Watermarks and events meet in minutes of event time: the first such batch is
+    either among the watermarks of the event's own minute or the earliest of a later
+    one, which a scan over one row per minute finds.
+    """
+    events = flagged_operations(spark, root).where(~F.col("late")).select("op_id", "ts_ms", OPS_BATCH)
+    arrivals = read_table(spark, root, OPERATIONS, "operation", "ts_ms", "arrived_at").withColumn(OPS_BATCH, utc_floor("arrived_at", 60))
+    marks = batch_watermarks(arrivals, OPS_BATCH, "ts_ms", OPERATIONS_LAG_MS, kept=F.col("operation") > 0).where("watermark_ms IS NOT NULL")
+    marks = marks.select(F.col("watermark_ms").alias("ts_ms"), F.col(OPS_BATCH).alias("_release"))
+    minute = F.floor(F.col("ts_ms") / F.lit(60_000))
+    points = events.unionByName(marks, allowMissingColumns=True).withColumn("_minute", minute)
+    later_minutes = Window.orderBy(F.desc("_minute")).rowsBetween(Window.unboundedPreceding, -1)
+    per_minute = points.groupBy("_minute").agg(F.min("_release").alias("_first")).select("_minute", F.min("_first").over(later_minutes).alias("_later"))
+    beyond = Window.partitionBy("_minute").orderBy(-F.col("ts_ms")).rangeBetween(Window.unboundedPreceding, -1)
+    found = points.withColumn("_own", F.min("_release").over(beyond)).where("op_id IS NOT NULL").join(per_minute, ["_minute"])
+    emitted = found.withColumn("emit_minute", F.coalesce("_own", "_later"))
+    return emitted.select("op_id", "ts_ms", OPS_BATCH, "emit_minute", (epoch_ms("emit_minute") - epoch_ms(OPS_BATCH)).alias("wait_ms"))
+
+
+TRAILING_SUM_LATENCY_SQL = _OPS_STREAM_SQL + """
+, minutes AS (SELECT DISTINCT to_timestamp(floor(epoch(arrived_at) / 60) * 60) AS minute FROM operations),
+steps AS (SELECT minute, MAX(kept.ts_ms) - 1000 AS watermark_ms FROM minutes JOIN kept ON kept.batch_minute < minute GROUP BY minute),
+emitted AS (SELECT op_id, ts_ms, batch_minute, MIN(minute) AS emit_minute
+            FROM flagged LEFT JOIN steps ON steps.watermark_ms > ts_ms WHERE NOT late GROUP BY op_id, ts_ms, batch_minute)
+SELECT *, epoch_ms(emit_minute) - epoch_ms(batch_minute) AS wait_ms FROM emitted
+"""
+
+
 def late_operations(spark: SparkSession, root: str) -> DataFrame:
     """The operations the five-second window drops as late, with the watermark that rejected each.
 
