@@ -1,7 +1,7 @@
 """Licence texts and notices in documents, by digests of their canonical form.
 
-Two copies of a licence differ in case, punctuation, line breaks, copyright lines and
-spelling.  The canonical form has none of these, so equal digests mean equal licences.
+Two copies of a licence differ in case, punctuation, line breaks, copyright statements
+and spelling.  The canonical form has none of these, so equal digests mean equal licences.
 A document is looked up as a whole and line by line.
 """
 
@@ -49,10 +49,19 @@ Unless required by applicable law or agreed to in writing, software distributed
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
 }
 
+#: Words that follow "copyright" in running text, where a statement has a sign, a year or a name.
+RUNNING = "notices?|holders?|owners?|owner's|ownership|licen[sc]es?|laws?|statements?|interests?|disclaimers?|treaty|treaties|permission|protection|and|or|on|in|to|is|line|lines"
+#: A line that states a copyright.  A bare "(c)" may also number a clause, so it needs a year or a placeholder.
+STATEMENT = (
+    r"(?m)^[^\p{L}\p{N}\n©]*("
+    rf"copyright(?![^\p{{L}}\p{{N}}\n©]*(?:(?:{RUNNING})(?![\p{{L}}\p{{N}}])|$))(?![\p{{L}}\p{{N}}])"
+    r"|\(c\)(?=[^\n]*(?:(?<!\d)\d{4}(?!\d)|[<\[{]))|©|all rights reserved)[^\n]*$"
+)
+
 
 def canonical(text: Column) -> Column:
-    """``text`` in lower case, without copyright lines, punctuation and double blanks, one spelling for each word."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n©]*(copyright|\(c\)|©|all rights reserved)[^\n]*$", " ")
+    """``text`` in lower case, without copyright statements, punctuation and double blanks, one spelling for each word."""
+    plain = F.regexp_replace(F.lower(text), STATEMENT, " ")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")
     for variant, usual in EQUIVALENT.items():
         plain = F.replace(plain, F.lit(variant), F.lit(usual))

@@ -1,6 +1,8 @@
 """Nulls, empty texts, repeated rows, empty tables and clashing columns.  All texts are made up for the tests."""
 
 import io
+import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +105,29 @@ def test_licenses(spark):
     assert found == {1: ("MIT", []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, [])}
 
 
+def wrapped(text, width):
+    """``text`` with its paragraphs filled anew, and copyright statements on lines of their own."""
+    lines = re.sub(r"(?m)^(\W*copyright (?:\(c\)|\[yyyy\]).*)$", r"\n\1\n", text, flags=re.I)
+    return "\n\n".join(textwrap.fill(" ".join(p.split()), width, break_long_words=False, break_on_hyphens=False) for p in re.split(r"\n\s*\n", lines))
+
+
+def test_licenses_are_found_however_their_lines_break(spark):
+    texts = [(name, t) for name, found in licenses.KNOWN.items() for t in found]
+    rows = [(f"{name} {i} {width}", wrapped(t, width), name) for i, (name, t) in enumerate(texts) for width in range(70, 81)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, name string")
+    found = {r.doc_id: r.document_license for r in licenses.find_licenses(docs, licenses.known_texts(spark)).collect()}
+    assert found == {i: name for i, _, name in rows}
+
+
+def test_copyright_statements_do_not_count(spark):
+    body = licenses.KNOWN["ISC"][1].split("\n", 1)[1]
+    # Made-up holders.
+    heads = ["Copyright (c) 2020 Ann", "Copyright Example Corp. and other contributors", "© Ann", "(c) 2019-2021 Ann", "# Copyright: 2020, Ann\n# All rights reserved.", "COPYRIGHT <YEAR> ANN"]
+    docs = spark.createDataFrame(list(enumerate(h + "\n" + body for h in heads)), "doc_id long, text string")
+    found = licenses.find_licenses(docs, licenses.known_texts(spark)).collect()
+    assert {r.doc_id: r.document_license for r in found} == dict.fromkeys(range(len(heads)), "ISC")
+
+
 def test_perspectives(spark):
     said = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi <|end|>"), (1, 2, "bob", None), (1, 1, "ann", "hi <|end|>"), (1, None, "bob", "lost"), (1, 300, None, "later")]
     found = {(r.part, r.assistant): r for r in chat.rotate_perspectives(spark.createDataFrame(said, "conv_id long, turn int, role string, text string")).collect()}
