@@ -1,41 +1,26 @@
 """Licence texts and notices in documents, by digests of their canonical form.
 
-Two copies of a licence differ in case, punctuation, line breaks, copyright statements
-and spelling.  The canonical form has none of these, so equal digests mean equal licences.
+Two copies of a licence differ in case, punctuation, line breaks, copyright statements,
+parties' names and spelling.  The canonical form has none of these, so equal digests mean equal licences.
 A document is looked up as a whole and line by line.
 """
 
 from __future__ import annotations
 
+import itertools
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Spellings that licence texts use for one another.
 EQUIVALENT = {"licence": "license", "sub license": "sublicense", "https": "http", "per cent": "percent", "favour": "favor", "copyright owner": "copyright holder"}
 
-#: Licence texts and the one-line notices in common use, by SPDX identifier.
-KNOWN = {
-    "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        """MIT License
-
-Copyright (c) <year> <copyright holders>
-
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    ],
-    "ISC": [
-        "Licensed under the ISC License.",
-        """Copyright (c) <year> <owner>
-
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
-    ],
+#: The one-line notices in common use, by SPDX identifier.
+NOTICES = {
+    "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
+    "ISC": ["Licensed under the ISC License."],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at
@@ -48,23 +33,52 @@ Unless required by applicable law or agreed to in writing, software distributed
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
 }
+#: Licence texts, a file for each edition: the SPDX identifier, and a number after "~" from the second on.
+TEXTS = resources.files("clipstream.llm") / "license_texts"
+
+
+def editions(template: str) -> list[str]:
+    """The texts that ``template`` stands for: ``{{one||other}}`` is a place where copies of a licence differ."""
+    parts = re.split(r"\{\{(.*?)\}\}", template, flags=re.S)
+    choices = [part.split("||") if i % 2 else [part] for i, part in enumerate(parts)]
+    return ["".join(chosen).strip() for chosen in itertools.product(*choices)]
+
+
+def _known() -> dict[str, list[str]]:
+    found = {name: list(notices) for name, notices in NOTICES.items()}
+    for file in sorted(TEXTS.iterdir(), key=lambda f: f.name):
+        found.setdefault(file.name.removesuffix(".txt").split("~")[0], []).extend(editions(file.read_text("utf-8")))
+    return found
+
+
+#: Whole licence texts, with and without their headings and appendices, and notices, by SPDX identifier.
+KNOWN = _known()
 
 #: Words that follow "copyright" in running text, where a statement has a sign, a year or a name.
-RUNNING = "notices?|holders?|owners?|owner's|ownership|licen[sc]es?|laws?|statements?|interests?|disclaimers?|treaty|treaties|permission|protection|and|or|on|in|to|is|line|lines"
-#: A line that states a copyright.  A bare "(c)" may also number a clause, so it needs a year or a placeholder.
+RUNNING = "notices?|holders?|owners?|owner's|ownership|licen[sc]es?|laws?|statements?|interests?|disclaimers?|treaty|treaties|permission|protection|doctrines?|patents?|and|or|on|in|to|is|are|if|also|like|those|more|then|including|resulting|lines?|the (?:software|library|program)"
+#: A line that states a copyright.  A bare "(c)" may also number a clause, so it needs a year or a placeholder;
+#: "__" is a blank to fill in, within running text.
 STATEMENT = (
-    r"(?m)^[^\p{L}\p{N}\n©]*("
+    r"(?m)^(?![ \t]*__)[^\p{L}\p{N}\n©]*("
     rf"copyright(?![^\p{{L}}\p{{N}}\n©]*(?:(?:{RUNNING})(?![\p{{L}}\p{{N}}])|$))(?![\p{{L}}\p{{N}}])"
     r"|\(c\)(?=[^\n]*(?:(?<!\d)\d{4}(?!\d)|[<\[{]))|©|all rights reserved)[^\n]*$"
 )
 
+#: Names of parties, and addresses of a licence's publisher, which differ between copies.
+PARTIES = {
+    r"\b(neither the name|software is provided by|provided as is and|in no event shall)\b.{1,300}?\b(may be used|as is|all warranties|be liable)\b": "$1 $2",
+    r" (?:51 franklin st(?:reet)?|59 temple place|675 mass ave)\b.{0,24}? (?:boston|cambridge) ma [0-9]{5}(?: [0-9]{4})?(?: usa)?\b": "",
+}
+
 
 def canonical(text: Column) -> Column:
-    """``text`` in lower case, without copyright statements, punctuation and double blanks, one spelling for each word."""
+    """``text`` in lower case, without copyright statements, parties' names, punctuation and double blanks, one spelling for each word."""
     plain = F.regexp_replace(F.lower(text), STATEMENT, " ")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")
     for variant, usual in EQUIVALENT.items():
         plain = F.replace(plain, F.lit(variant), F.lit(usual))
+    for named, usual in PARTIES.items():
+        plain = F.regexp_replace(plain, named, usual)
     return F.trim(plain)
 
 

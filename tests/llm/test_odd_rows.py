@@ -119,6 +119,19 @@ def test_licenses_are_found_however_their_lines_break(spark):
     assert found == {i: name for i, _, name in rows}
 
 
+def test_whole_licences_are_known_with_and_without_headings(spark):
+    whole = {name: max(texts, key=len) for name, texts in licenses.KNOWN.items() if not name.startswith("CC-BY-")}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"} <= whole.keys()
+    assert all(len(t) > 500 for t in whole.values())
+    mit, bsd = whole["MIT"][whole["MIT"].index("Permission is") :], whole["BSD-3-Clause"][whole["BSD-3-Clause"].index("Redistribution") :]
+    # A made-up company.
+    bsd = bsd.replace("the copyright holder nor", "Example Corp. nor").replace("THE COPYRIGHT HOLDERS AND", "EXAMPLE CORP. AND")
+    apache = whole["Apache-2.0"].split("APPENDIX")[0]
+    rows = [(1, mit, "MIT"), (2, "The MIT License (MIT)\n\nCopyright (c) 2020 Ann\n\n" + mit, "MIT"), (3, bsd, "BSD-3-Clause"), (4, apache, "Apache-2.0"), (5, mit + "\nand more", None)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string, name string"), licenses.known_texts(spark)).collect()
+    assert {r.doc_id: r.document_license for r in found} == {i: name for i, _, name in rows}
+
+
 def test_copyright_statements_do_not_count(spark):
     body = licenses.KNOWN["ISC"][1].split("\n", 1)[1]
     # Made-up holders.
