@@ -38,9 +38,10 @@ def rotate_perspectives(messages: DataFrame, conversation_column: str = "conv_id
     ``text`` is the rendered dialogue; ``mask`` cuts it into runs (chars, learn) in order,
     ``learn`` being true for what the speaker in the assistant's place says, with its end
     mark.  Turns are numbered; a part holds ``part_turns`` numbers, and speakers who are
-    silent in a part get no dialogue for it.  Repeated messages count once; different
-    messages of one turn follow each other by speaker and text.  A null text is an empty
-    message, a null speaker is called ``unknown``.  Messages without a turn number or a
+    silent in a part get no dialogue for it.  Each part begins with the system messages of
+    the parts before it, which ``n_turns`` does not count.  Repeated messages count once;
+    different messages of one turn follow each other by speaker and text.  A null text is
+    an empty message, a null speaker is called ``unknown``.  Messages without a turn number or a
     conversation have no place in a dialogue and are left out.
     """
     said = messages.select(
@@ -48,14 +49,17 @@ def rotate_perspectives(messages: DataFrame, conversation_column: str = "conv_id
         F.floor(F.col(turn_column) / part_turns).cast("long").alias("part"),
         F.struct(F.col(turn_column).alias("turn"), F.coalesce(F.col(speaker_column), F.lit("unknown")).alias("speaker"), F.coalesce(F.col(text_column), F.lit("")).alias("text")).alias("m"),
     ).filter("conversation is not null and part is not null")
-    parts = said.groupBy("conversation", "part").agg(F.sort_array(F.collect_set("m")).alias("said"))
+    system = said.filter(F.col("m.speaker") == SYSTEM).select("conversation", F.col("part").alias("since"), "m")
+    later = said.select("conversation", "part").distinct().join(system, "conversation").filter("part > since").select("conversation", "part", "m")
+    # Messages are ordered by turn, so those of earlier parts come first.
+    parts = said.union(later).groupBy("conversation", "part").agg(F.sort_array(F.collect_set("m")).alias("said"))
     views = parts.select("*", F.explode(F.filter(F.array_distinct(F.col("said.speaker")), lambda s: s != SYSTEM)).alias("assistant"))
     rendered = views.withColumn("_s", F.explode(F.array(F.flatten(F.transform("said", lambda m: _segments(m, F.col("assistant")))))))
     return rendered.select(
         F.col("conversation").alias(conversation_column),
         "part",
         "assistant",
-        F.size("said").alias("n_turns"),
+        F.size(F.filter("said", lambda m: m.turn >= F.col("part") * part_turns)).alias("n_turns"),
         F.array_join(F.col("_s.text"), "").alias("text"),
         F.transform("_s", lambda s: F.struct(F.length(s.text).alias("chars"), s.learn.alias("learn"))).alias("mask"),
     )

@@ -154,6 +154,17 @@ def test_perspectives(spark):
     assert at == len(ann.text) and learned == ["hi < |end|><|end|>\n"]
 
 
+def test_later_parts_begin_with_the_system_messages(spark):
+    # A made-up conversation.
+    said = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 5, "system", "be brief"), (1, 5, "bob", "yes"), (1, 9, "ann", "bye"), (2, 9, "ann", "alone")]
+    found = {(r.conv_id, r.part, r.assistant): r for r in chat.rotate_perspectives(spark.createDataFrame(said, "conv_id long, turn int, role string, text string"), part_turns=4).collect()}
+    assert set(found) == {(1, 0, "ann"), (1, 1, "bob"), (1, 2, "ann"), (2, 2, "ann")}
+    last = found[1, 2, "ann"]
+    assert last.text == "<|system|>\nbe kind<|end|>\n<|system|>\nbe brief<|end|>\n<|assistant|>\nbye<|end|>\n"
+    assert last.n_turns == 1 and [r.chars for r in last["mask"] if r.learn] == [len("bye<|end|>\n")]
+    assert found[1, 1, "bob"].text.startswith("<|system|>\nbe kind") and "system" not in found[2, 2, "ann"].text
+
+
 def test_archives_give_back_every_page(spark, scratch):
     rows = [(1, "http://a", "same"), (2, None, "same"), (3, "http://c\n", None), (4, "http://d", ""), (4, "http://d", ""), (None, "http://e", "é" * 100_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
