@@ -158,11 +158,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """The documents without near duplicates: of each component, the one with the smallest id.
 
-    Null ids count as larger than all others, and rows with one are told apart by their
-    texts.  Rows that share an id count as one document, and one of them stays.
+    Null ids count as larger than all others.  Rows are told apart by id and text, so rows
+    that share an id but not their text are documents of their own.
     """
-    unnamed = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(text_column), 2)
-    rows = docs.withColumn("_key", F.coalesce(F.col(id_column).cast("long"), unnamed))
-    found = near_duplicates(rows, "_key", text_column, **options)
-    kept = found.filter("_key = component_id").select("_key").distinct()
+    rows = docs.withColumn("_key", F.shiftrightunsigned(F.xxhash64(F.col(id_column).isNull(), id_column, F.col(text_column).isNull(), text_column), 1))
+    found = near_duplicates(rows, "_key", text_column, **options).select("_key", "component_id")
+    named = rows.select("_key", F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), "_key").alias("_place")).distinct()
+    kept = found.distinct().join(named, "_key").groupBy("component_id").agg(F.min("_place").alias("first")).select(F.col("first._key").alias("_key"))
     return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)

@@ -36,6 +36,12 @@ def test_documents_without_an_id_stay_unless_they_are_copies(spark):
     assert {tuple(r) for r in found} == {(None, WORDS), (None, "another text"), (9, "a text of its own")} and len(found) == 3
 
 
+def test_rows_that_share_an_id_stay_unless_they_are_copies(spark):
+    rows = [(3, WORDS), (5, WORDS), (5, "a text of its own"), (5, "a text of its own"), (5, "quite another one")]
+    found = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(3, WORDS), (5, "a text of its own"), (5, "quite another one")]
+
+
 def test_repeated_passages(docs):
     found = {r.doc_id: r for r in substrings.remove_repeated_passages(docs).collect()}
     if found:
