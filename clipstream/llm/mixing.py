@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipstream.llm.shared import staged, words
+from clipstream.llm.shared import BLANK, staged, words
 
 BINS = 1024
 
@@ -88,8 +88,8 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
 def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5, max_epochs: float = 2.0, seed: int = 42) -> DataFrame:
     """The mix itself: the documents' columns and ``pass``, a row for each pass over a document.
 
-    A pass over part of a document holds its first words.  Each row is taken by itself, so
-    rows may share an id or have none.  Documents without words are left out.
+    A pass over part of a document holds its text up to the end of a word.  Each row is
+    taken by itself, so rows may share an id or have none.  Documents without words are left out.
     """
     shares = passes(_sizes(docs, id_column, text_column, source_column), weights, total_share, max_epochs, seed)
     # Out of an array of one, so that words are counted once however often the number is used.
@@ -98,5 +98,7 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = shared.withColumn("_taken", F.round(F.col("_size") * F.col("_passes")).cast("long")).filter("_taken > 0")
     rows = rows.select("*", F.explode(F.sequence(F.lit(1), F.ceil(F.try_divide("_taken", "_size")).cast("int"))).alias("_pass"))
     left = F.least(F.col("_size"), F.col("_taken") - (F.col("_pass") - 1) * F.col("_size"))
-    text = F.when(left < F.col("_size"), F.array_join(F.slice(words(F.col(text_column)), F.lit(1), left.cast("int")), " ")).otherwise(F.col(text_column))
+    # Cut at word ends, so that every piece is a word with the white space before it.
+    pieces = F.split(F.col(text_column), f"(?<=[^{BLANK}])(?=[{BLANK}])")
+    text = F.when(left < F.col("_size"), F.array_join(F.slice(pieces, F.lit(1), left.cast("int")), "")).otherwise(F.col(text_column))
     return rows.select(*[text.alias(c) if c == text_column else F.col(c) for c in docs.columns if c != "pass"], F.col("_pass").alias("pass"))

@@ -85,6 +85,13 @@ def test_the_mix_holds_the_words_that_it_takes(spark):
     assert {r.doc_id: r.n for r in held.collect()} == taken
 
 
+def test_a_partial_pass_keeps_white_space(spark):
+    text = "\n".join(f"  w{i}\tx" for i in range(500))
+    docs = spark.createDataFrame([(1, text, "a")], "doc_id long, text string, source string")
+    part = next(r.text for r in mixing.mixed_documents(docs).collect() if r.text != text)
+    assert len(part.split()) == 500 and text.startswith(part) and part.endswith("x")
+
+
 def test_water_filling_reshares_what_clamped_sources_leave(spark):
     sources = spark.createDataFrame([("a", 10, 5.0), ("b", 100, 2.0), ("c", 100, 1.0)], "source string, source_size long, weight double")
     found = {r.source: r.target for r in mixing.water_fill(sources, 200.0, 2.0).collect()}
