@@ -7,7 +7,7 @@ messages stay what they are and belong to nobody.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Turns of one dialogue; longer conversations continue in the next part.
@@ -41,14 +41,21 @@ def rotate_perspectives(messages: DataFrame, conversation_column: str = "conv_id
     silent in a part get no dialogue for it.  Each part begins with the system messages of
     the parts before it, which ``n_turns`` does not count.  Repeated messages count once;
     different messages of one turn follow each other by speaker and text.  A null text is
-    an empty message, a null speaker is called ``unknown``.  Messages without a turn number or a
+    an empty message, a null speaker is called ``unknown``.  Messages without a turn number
+    follow the last turn, by speaker and text, as turns of their own.  Messages without a
     conversation have no place in a dialogue and are left out.
     """
-    said = messages.select(
+    given = messages.select(
         F.col(conversation_column).alias("conversation"),
-        F.floor(F.col(turn_column) / part_turns).cast("long").alias("part"),
-        F.struct(F.col(turn_column).alias("turn"), F.coalesce(F.col(speaker_column), F.lit("unknown")).alias("speaker"), F.coalesce(F.col(text_column), F.lit("")).alias("text")).alias("m"),
-    ).filter("conversation is not null and part is not null")
+        F.col(turn_column).cast("long").alias("turn"),
+        F.coalesce(F.col(speaker_column), F.lit("unknown")).alias("speaker"),
+        F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+    ).filter("conversation is not null")
+    loose = given.filter("turn is null").drop("turn").distinct()
+    last = given.join(loose.select("conversation").distinct(), "conversation", "left_semi").groupBy("conversation").agg(F.coalesce(F.max("turn"), F.lit(-1)).alias("last"))
+    place = F.row_number().over(Window.partitionBy("conversation").orderBy("speaker", "text"))
+    placed = loose.join(last, "conversation").select("conversation", (F.col("last") + place).alias("turn"), "speaker", "text")
+    said = given.filter("turn is not null").union(placed).select("conversation", F.floor(F.col("turn") / part_turns).cast("long").alias("part"), F.struct("turn", "speaker", "text").alias("m"))
     system = said.filter(F.col("m.speaker") == SYSTEM).select("conversation", F.col("part").alias("since"), "m")
     later = said.select("conversation", "part").distinct().join(system, "conversation").filter("part > since").select("conversation", "part", "m")
     # Messages are ordered by turn, so those of earlier parts come first.

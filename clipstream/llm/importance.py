@@ -84,8 +84,8 @@ def resample(docs: DataFrame, good: DataFrame, share: float, id_column: str = "d
     """One row per document: (id, log_weight, key, kept), ``share`` of all rows being kept.
 
     ``log_weight`` is the log importance weight and ``key`` the same with Gumbel noise,
-    seeded by the id.  Null and empty texts weigh nothing (0).  Repeated rows get one key
-    and are kept together.  Rows with a null id are left out.
+    seeded by the id, or by the text where the id is null.  Null and empty texts weigh
+    nothing (0).  Repeated rows get one key and are kept together.
     """
     ratios = log_ratios(docs, good, id_column, text_column)
 
@@ -95,6 +95,7 @@ def resample(docs: DataFrame, good: DataFrame, share: float, id_column: str = "d
         return pd.Series([float(ratios[_buckets(t, seen)].sum()) for t in texts], dtype=float)
 
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) + 0.5) / float(1 << 53)
-    scored = docs.filter(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), weigh(F.col(text_column)).alias("log_weight"))
+    unnamed = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(text_column), 2)
+    scored = docs.select(F.col(id_column).alias("given"), F.coalesce(F.col(id_column), unnamed).alias("id"), weigh(F.col(text_column)).alias("log_weight"))
     scored = staged(scored.withColumn("key", F.col("log_weight") - F.log(-F.log(chance))), "importance")
-    return _largest(scored, round(share * scored.count())).withColumnRenamed("id", id_column)
+    return _largest(scored, round(share * scored.count())).select(F.col("given").alias(id_column), "log_weight", "key", "kept")

@@ -111,6 +111,12 @@ def test_resampling_keeps_the_largest(spark, docs):
     assert all(r.kept == (r.key >= keys[len(found) // 2 - 1]) for r in found)
 
 
+def test_resampling_scores_documents_without_an_id(spark):
+    docs = spark.createDataFrame([(1, WORDS), (None, WORDS), (None, "another text"), (None, "another text")], "doc_id long, text string")
+    found = importance.resample(docs, docs.select("doc_id").filter("doc_id = 1"), 1.0).collect()
+    assert [r.doc_id for r in found].count(None) == 3 and all(r.kept for r in found) and len({r.key for r in found}) == 3
+
+
 def test_licenses(spark):
     mit = licenses.KNOWN["MIT"][2].replace("(c) <year> <copyright holders>", "2020 Somebody").replace(", ", "  ,\n").upper()
     docs = spark.createDataFrame([(1, mit), (2, "text\nreleased under the MIT licence\n"), (3, None), (4, "text on the MIT License")], "doc_id long, text string")
@@ -157,7 +163,8 @@ def test_copyright_statements_do_not_count(spark):
 def test_perspectives(spark):
     said = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi <|end|>"), (1, 2, "bob", None), (1, 1, "ann", "hi <|end|>"), (1, None, "bob", "lost"), (1, 300, None, "later")]
     found = {(r.part, r.assistant): r for r in chat.rotate_perspectives(spark.createDataFrame(said, "conv_id long, turn int, role string, text string")).collect()}
-    assert set(found) == {(0, "ann"), (0, "bob"), (1, "unknown")}
+    assert set(found) == {(0, "ann"), (0, "bob"), (1, "unknown"), (1, "bob")}
+    assert found[1, "bob"].text.endswith("<|user|>\nunknown: later<|end|>\n<|assistant|>\nlost<|end|>\n")
     ann = found[0, "ann"]
     assert ann.text == "<|system|>\nbe kind<|end|>\n<|assistant|>\nhi < |end|><|end|>\n<|user|>\nbob: <|end|>\n"
     at, learned = 0, []
