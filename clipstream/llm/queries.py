@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipstream.llm import chat, decontamination, importance, language_id, licenses, mixing, quality_rules, simhash, substrings, warc
+from clipstream.llm import chat, decontamination, importance, language_id, licenses, mixing, quality_rules, ranked_search, simhash, substrings, warc
 from clipstream.llm.shared import words
 from clipstream.sources.tables import read_table
 
@@ -72,3 +72,8 @@ def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
 def web_archive(spark: SparkSession, root: str) -> DataFrame:
     """The records of web archives to which all pages have been written."""
     return warc.archive(read_table(spark, root, "pages"), date="2024-01-01T00:00:00Z").drop("url")
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, root, "documents", "doc_id", "text"), read_table(spark, root, "benchmark"))
