@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstream.llm import chat, decontamination, importance, language_id, licenses, mixing, quality_rules, ranked_search, simhash, substrings, warc
+from clipstream.llm import personal_data as personal_data_spans
 from clipstream.llm.shared import words
 from clipstream.sources.tables import read_table
 
@@ -77,3 +78,12 @@ def web_archive(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return ranked_search.search(read_table(spark, root, "documents", "doc_id", "text"), read_table(spark, root, "benchmark"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Each document with the personal data in it: how many spans strict patterns find, a digest of these, and all spans."""
+    found = personal_data_spans.find_personal_data(read_table(spark, root, "documents", "doc_id", "text"))
+    strict = F.filter("spans", lambda s: s.strict)
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    counts = [F.size(F.filter(strict, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data_spans.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(strict), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
