@@ -85,5 +85,6 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     found = personal_data_spans.find_personal_data(read_table(spark, root, "documents", "doc_id", "text"))
     strict = F.filter("spans", lambda s: s.strict)
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    counts = [F.size(F.filter(strict, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data_spans.KINDS]
+    number = lambda kind: F.size(F.filter(strict, lambda s: s.kind == kind)).cast("long")
+    counts = [number(kind).alias(f"n_{kind}") for kind in personal_data_spans.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(strict), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
