@@ -20,7 +20,9 @@ with a processing-time trigger.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +31,11 @@ from pyspark.sql.types import StructType
 
 from clipstream.functions import epoch_ms, labelled_line
 from clipstream.sources import landing
-from clipstream.streaming.trailing_state import trailing_stream
+from clipstream.streaming.trailing_state import CHECK_MS, trailing_stream
 
 TOTALS_LABEL = "PERSISTENT AGGREGATE RESULTS"
 BATCH_LABEL = "AGGREGATE RESULTS"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 # ---------------------------------------------------------------- sources
@@ -78,8 +81,11 @@ def parsed_landing_rows(files: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- sinks
 
 
-def _start(df: DataFrame, checkpoint: str, mode: str, batch_fn: Callable[[DataFrame, int], None]) -> StreamingQuery:
-    return df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(batch_fn).start()
+def _start(df: DataFrame, checkpoint: str, mode: str, batch_fn: Callable[[DataFrame, int], None], every_ms: int = 0) -> StreamingQuery:
+    """Start a query whose state, if any, is kept on disk (RocksDB), which timers need."""
+    df.sparkSession.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    trigger = df.writeStream.trigger(processingTime=f"{every_ms} milliseconds")
+    return trigger.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(batch_fn).start()
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -92,6 +98,33 @@ def run_available(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def run_until(query: StreamingQuery, done: Callable[[dict], bool], batches: int = 2) -> None:
+    """Stop the query after so many batches for whose progress reports ``done`` holds.
+
+    Where it matters that a batch is new, one does not do: after a restart, the first batch
+    may be one that was cut off before.
+    """
+    try:
+        while query.isActive and len({p["batchId"] for p in query.recentProgress if done(p)}) < batches:
+            time.sleep(0.1)
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def run_to_end(start: Callable[[bool], StreamingQuery]) -> None:
+    """Run a trailing-window job over what its source holds, last frames included.
+
+    ``start`` starts the job; its argument tells whether to release pending frames.  The
+    job first takes in all input; then it is started again from its checkpoint until every
+    group's timer has gone off.
+    """
+    run_until(start(False), lambda p: all(s["startOffset"] == s["endOffset"] for s in p["sources"] if "RatePerMicroBatch" not in s["description"]))
+    last = datetime.now(timezone.utc) + timedelta(milliseconds=CHECK_MS)
+    run_until(start(True), lambda p: datetime.fromisoformat(p["timestamp"]) > last)
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``batch_id=N``, replacing them if the batch re-runs."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -191,18 +224,22 @@ def trailing_window_job(
     line: Callable[[DataFrame], DataFrame] | None = None,
     lines_path: str | None = None,
     tag: str | None = None,
+    final: bool = False,
 ) -> StreamingQuery:
     """Per accepted event, the trailing aggregate; late events go to a quarantine folder.
 
+    ``final`` also releases frames that the watermark has not passed (see ``run_to_end``).
     ``tag`` adds a ``source`` column naming the producing component to the results.
     """
     results = trailing_stream(
-        events, time_ms=time_ms, value=value, length_ms=length_ms, how=how, keys=keys, ids=ids, lag_ms=lag_ms
+        events, time_ms=time_ms, value=value, length_ms=length_ms, how=how, keys=keys, ids=ids, lag_ms=lag_ms, final=final
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            if batch_id and batch.isEmpty():
+                return
             ok = batch.where(~F.col("late")).drop("late", "watermark_ms")
             if tag is not None:
                 ok = ok.withColumn("source", F.lit(tag))
@@ -214,7 +251,7 @@ def trailing_window_job(
         finally:
             batch.unpersist()
 
-    return _start(results, checkpoint, "append", sink)
+    return _start(results, checkpoint, "append", sink, CHECK_MS)
 
 
 # ---------------------------------------------------------------- ingest, dedup, stamping

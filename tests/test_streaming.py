@@ -39,14 +39,13 @@ def stage_text_files(files, folder, start=0):
 OPS_SCHEMA = "wave int, op_id long, operation int, ts_ms long"
 
 # Operations fixture in micro-batches: zero and negatives filtered, a tie, a row exactly one second
-# behind the watermark (kept), a late row, a gap longer than the window, and a far-future flush row.
+# behind the watermark (kept), a late row, a gap longer than the window.
 F3_WAVES = [
     [(5, 1000), (0, 2000), (7, 3000)],
     [(2, 6000), (-4, 6500), (3, 8000), (1, 8000)],
     [(4, 7000)],
     [(9, 2500)],
     [(6, 20000)],
-    [(1, 100000000)],
 ]
 
 
@@ -66,24 +65,42 @@ def test_trailing_stream_matches_fixture_and_batch_form(spark, scratch):
     src = f"{scratch}/ops"
     stage_parquet(spark, _f3_frames(), src)
     stream = jobs.table_stream(spark, src, OPS_SCHEMA).where("operation > 0")
-    q = jobs.trailing_window_job(
+    jobs.run_to_end(lambda final: jobs.trailing_window_job(
         stream, time_ms="ts_ms", value="operation", length_ms=5000, how="sum", keys=[], ids=["op_id"],
-        lag_ms=1000, out_path=f"{scratch}/out", late_path=f"{scratch}/late", checkpoint=f"{scratch}/ckpt",
-    )
-    jobs.run_available(q)
+        lag_ms=1000, out_path=f"{scratch}/out", late_path=f"{scratch}/late", checkpoint=f"{scratch}/ckpt", final=final,
+    ))
     got = sorted((r.value, r.begin_ms, r.end_ms) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == sorted([(5, 1000, 1000), (12, 1000, 3000), (9, 3000, 6000), (13, 3000, 7000),
                           (10, 6000, 8000), (10, 6000, 8000), (6, 20000, 20000)])
     late = [(r.end_ms, r.watermark_ms) for r in spark.read.parquet(f"{scratch}/late").collect()]
     assert late == [(2500, 6999)]
 
-    rows = spark.createDataFrame(pd.concat(_f3_frames()[:-1])).where("operation > 0")
+    rows = spark.createDataFrame(pd.concat(_f3_frames())).where("operation > 0")
     accepted = flag_late(rows, "wave", "ts_ms", 1000).where(~F.col("late"))
     batch = trailing_extent(accepted, time_ms="ts_ms", length_ms=5000, value_name="s",
                             value=(F.sum, "operation"))
     assert got == sorted((r.s, r.begin_ms, r.end_ms) for r in batch.collect())
 
 
+def test_last_frames_come_out_once_across_restarts(spark, scratch):
+    frames, src = _f3_frames(), f"{scratch}/ops"
+
+    def run():
+        stream = jobs.table_stream(spark, src, OPS_SCHEMA).where("operation > 0")
+        jobs.run_to_end(lambda final: jobs.trailing_window_job(
+            stream, time_ms="ts_ms", value="operation", length_ms=5000, how="sum", keys=[], ids=["op_id"],
+            lag_ms=1000, out_path=f"{scratch}/out", checkpoint=f"{scratch}/ckpt", final=final,
+        ))
+        return sorted((r.op_id, r.value) for r in spark.read.parquet(f"{scratch}/out").collect())
+
+    stage_parquet(spark, frames[:2], src)
+    assert run() == [(1, 5), (3, 12), (4, 9), (6, 6), (7, 6)]
+    assert run() == [(1, 5), (3, 12), (4, 9), (6, 6), (7, 6)]
+    stage_parquet(spark, frames[2:], src, start=2)
+    # What has come out stands; the events still count in later frames.
+    assert run() == [(1, 5), (3, 12), (4, 9), (6, 6), (7, 6), (8, 13), (10, 6)]
+
+
 def test_running_totals_survive_a_restart(spark, sf001, scratch):
     stats = pd.read_parquet(os.path.join(sf001, "video_stats.parquet"), columns=["stat_id", "category_id", "views", "ingested_at"], dtype_backend="numpy_nullable")
     stats = stats.sort_values("ingested_at").reset_index(drop=True)
@@ -179,8 +196,8 @@ def test_number_window_stream_drops_replays_and_reports_late(spark, scratch):
     frames.insert(2, frames[1].iloc[:1].copy())  # made-up replay of the first row of batch 1
     src = f"{scratch}/ops"
     stage_parquet(spark, frames, src)
-    q = video_jobs.number_window_stream(spark, src, f"{scratch}/out", f"{scratch}/late", f"{scratch}/ckpt")
-    jobs.run_available(q)
+    jobs.run_to_end(lambda final: video_jobs.number_window_stream(
+        spark, src, f"{scratch}/out", f"{scratch}/late", f"{scratch}/ckpt", final=final))
     out = spark.read.parquet(f"{scratch}/out")
     got = sorted((r.value, r.begin_ms, r.end_ms) for r in out.collect())
     assert got == sorted([(5, 1000, 1000), (12, 1000, 3000), (9, 3000, 6000), (13, 3000, 7000),
@@ -193,13 +210,11 @@ def test_csv_peak_views_stream_equals_batch_rules(spark, sf01, scratch):
     from clipstream.streaming import video_jobs
 
     files = _landing_files(sf01)
-    # A made-up last file whose far-future row moves the watermark past every real row.
-    files.append(("landing/ZZ/9999-12-31/flush.csv", ["category_id,views,likes,publish_time",
-                                                      "10,1,1,2100-01-01T00:00:00.000Z"]))
     src = f"{scratch}/landing"
     stage_text_files(files, src)
-    q = video_jobs.csv_peak_views_stream(spark, src, f"{scratch}/out", f"{scratch}/lines", f"{scratch}/ckpt")
-    jobs.run_available(q)
+    files = jobs.landing_file_stream(spark, src)
+    jobs.run_to_end(lambda final: video_jobs.csv_peak_views_stream(
+        files, f"{scratch}/out", f"{scratch}/lines", f"{scratch}/ckpt", final=final))
     got = sorted((r.file_path, r.line_no, r.value, r.begin_ms, r.end_ms)
                  for r in spark.read.parquet(f"{scratch}/out").collect())
     want = sorted((r.file_path, r.line_no, r.max_views, r.begin_ms, r.end_ms)
@@ -316,12 +331,12 @@ def test_csv_max_likes_and_batch_views_streams_equal_batch_rules(spark, sf01, sc
     files = _landing_files(sf01)
     src = f"{scratch}/landing"
     stage_text_files(files, src)
-    q = video_jobs.csv_max_likes_stream(spark, src, f"{scratch}/likes", f"{scratch}/likes_lines", f"{scratch}/ckpt1")
+    q = video_jobs.csv_max_likes_stream(jobs.landing_file_stream(spark, src), f"{scratch}/likes", f"{scratch}/likes_lines", f"{scratch}/ckpt1")
     jobs.run_available(q)
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/likes").select("file_path", "category_id", "max_likes").collect())
     assert got == sorted(tuple(r) for r in mb.csv_max_likes_job(spark, sf01).collect())
 
-    q = video_jobs.csv_batch_views_stream(spark, src, f"{scratch}/views", f"{scratch}/views_lines", f"{scratch}/ckpt2")
+    q = video_jobs.csv_batch_views_stream(jobs.landing_file_stream(spark, src), f"{scratch}/views", f"{scratch}/views_lines", f"{scratch}/ckpt2")
     jobs.run_available(q)
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/views").select("file_path", "shard", "category_id", "sum_views").collect())
     assert got == sorted(tuple(r) for r in mb.csv_batch_views_job(spark, sf01).collect())
