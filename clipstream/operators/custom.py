@@ -27,7 +27,7 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -295,3 +295,17 @@ def apply_to_trailing_frames(
                 yield finished(out)
 
     return ordered.mapInArrow(run, out_schema)
+
+
+def register_row_function(spark: SparkSession, name: str, fn: Callable[..., Iterable[tuple]], schema: str) -> None:
+    """Make a function callable by name in SQL: ``SELECT ... FROM t, LATERAL name(t.a, t.b) AS f``.
+
+    ``fn`` gets one row's values and returns any number of rows with the columns of
+    ``schema``.  A row for which it returns none does not appear.
+    """
+
+    class RowFunction:
+        def eval(self, *values):
+            yield from fn(*values)
+
+    spark.udtf.register(name, F.udtf(RowFunction, returnType=schema))

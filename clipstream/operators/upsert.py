@@ -48,9 +48,10 @@ def upsert_latest(spark: SparkSession, incoming: DataFrame, table: str, keys: Se
     newest.write.mode("append").parquet(table)
 
 
-def insert_absent(spark: SparkSession, incoming: DataFrame, table: str, key: str) -> None:
-    """Append the rows whose ``key`` the table lacks, one per key; present keys are left alone."""
-    fresh, stored = incoming.repartition(F.col(key)).dropDuplicates([key]), stored_rows(spark, table)
+def insert_absent(spark: SparkSession, incoming: DataFrame, table: str, key: str | Sequence[str]) -> None:
+    """Append the rows whose ``key`` (one column or several) the table lacks, one per key; present keys are left alone."""
+    keys = [key] if isinstance(key, str) else list(key)
+    fresh, stored = incoming.repartition(*keys).dropDuplicates(keys), stored_rows(spark, table)
     if stored is not None:
-        fresh = fresh.join(stored.select(key), [key], "left_anti").select(*incoming.columns)
+        fresh = fresh.join(stored.select(*keys), keys, "left_anti").select(*incoming.columns)
     fresh.write.mode("append").parquet(table)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -98,6 +98,12 @@ FROM chart c LEFT JOIN chart p
 """
 
 
+def tags_of(tags: str) -> Column:
+    """The different tags of a ``"a"|"b"`` list, without quotes and surrounding white space, in lower case."""
+    bare = lambda tag: F.lower(F.regexp_replace(F.regexp_replace(tag, r'(?s)\A"(.*)"\z', "$1"), r"\A\s+|\s+\z", ""))
+    return F.when(F.col(tags) != "[none]", F.array_remove(F.array_distinct(F.transform(F.split(tags, r"\|"), bare)), ""))
+
+
 def trending_tags_job(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
     """Per region and week (from Monday): the ``top`` tags by distinct videos that carry them.
 
@@ -105,14 +111,13 @@ def trending_tags_job(spark: SparkSession, root: str, top: int = 20) -> DataFram
     letter case.  Ties go to the smaller tag.
     """
     rows = read_table(spark, root, VIDEO_STATS, "video_id", "region_code", "tags", "snapshot_time")
-    rows = rows.where(F.col("region_code").isNotNull() & (F.col("tags") != "[none]"))
-    bare = lambda tag: F.lower(F.regexp_replace(F.regexp_replace(tag, r'(?s)\A"(.*)"\z', "$1"), r"\A\s+|\s+\z", ""))
+    rows = rows.where("region_code IS NOT NULL")
     tagged = rows.select(
         normalised_region().alias("region"),
         F.trunc(utc_date("snapshot_time"), "week").alias("week_start"),
         "video_id",
-        F.explode(F.array_distinct(F.transform(F.split("tags", r"\|"), bare))).alias("tag"),
-    ).where(F.col("tag") != "")
+        F.explode(tags_of("tags")).alias("tag"),
+    )
     counts = tagged.groupBy("region", "week_start", "tag").agg(F.count_distinct("video_id").alias("videos"))
     place = F.row_number().over(Window.partitionBy("region", "week_start").orderBy(F.desc("videos"), "tag"))
     return counts.withColumn("place", place).where(F.col("place") <= top).select("region", "week_start", "place", "tag", "videos")

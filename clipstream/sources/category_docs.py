@@ -25,11 +25,14 @@ def parse_body(body: Column | str, strict: bool = False) -> Column:
     """The body as a struct; null, or with ``strict`` an error, if it is not one JSON value.
 
     Parsers stop at the end of the first value.  Inside brackets the same text must
-    be a list of one, which text behind the value or a second value is not.
+    be a list of one, which text behind the value or a second value is not.  Since the
+    body may close the bracket itself, a field that follows it must be readable too.
     """
     body = F.col(body) if isinstance(body, str) else body
     alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
     one_value = F.try_parse_json(body).isNotNull() & F.try_variant_get(alone, "$[0]", "variant").isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    followed = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"next":1}')))
+    one_value &= F.try_variant_get(followed, "$.next", "int") == 1
     malformed = F.raise_error(F.lit("category document is not valid JSON")) if strict else F.lit(None)
     return F.when(F.coalesce(one_value, F.lit(False)), F.from_json(body, DOCUMENT_SCHEMA)).otherwise(malformed)
 

@@ -15,6 +15,7 @@ CASES = [
     (cat.cyclic_replay, cat.CYCLIC_REPLAY_SQL),
     (cat.title_feed_job, cat.TITLE_FEED_JOB_SQL),
 ]
+from clipstream.sources.category_docs import parsed_documents
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
@@ -129,3 +130,11 @@ def test_stand_in_category_list_replays_round_robin(spark):
         (0, "Arts & Crafts", 0, "title_feed"), (1, "Songs", 1000, "title_feed"), (2, "Songs", 2000, "title_feed"),
         (3, "Arts & Crafts", 3000, "title_feed"), (4, "Songs", 4000, "title_feed"),
     ]
+
+
+@pytest.mark.parametrize("rest", ["]", "],[", "]junk", "]}", ", 1", "}", " x", ',"next":1}'])
+def test_text_behind_a_document_makes_it_malformed(spark, rest):
+    # Made-up documents: one whole, one with something behind it.
+    whole = '{"items": [{"id": "1", "snippet": {"title": "a", "assignable": true}}]}'
+    docs = spark.createDataFrame([(1, whole), (2, whole + rest), (3, whole + " \n")], "doc_id int, body string")
+    assert {r.doc_id: r.reject for r in parsed_documents(docs).collect()} == {1: None, 2: "malformed_json", 3: None}

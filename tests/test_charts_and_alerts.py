@@ -5,11 +5,13 @@ from datetime import date, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from clipstream.plans import categories, charts, landing, micro_batches
+from clipstream.operators.upsert import insert_absent
+from clipstream.plans import categories, charts, landing, micro_batches, trends
 from clipstream.sources.category_docs import category_items
 from clipstream.sources.landing import accepted_videos
 from clipstream.sources.tables import VIDEO_STATS, read_table
 from clipstream.streaming import jobs, surges
+from clipstream.streaming.number_source import number_source_stream
 from clipstream.streaming.video_jobs import STATS_SCHEMA
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -18,6 +20,10 @@ CASES = [
     (charts.category_likes_ranking_job, charts.CATEGORY_LIKES_RANKING_JOB_SQL),
     (charts.daily_top_videos_job, charts.DAILY_TOP_VIDEOS_JOB_SQL),
     (charts.trending_tags_job, charts.TRENDING_TAGS_JOB_SQL),
+    (trends.trending_streaks_job, trends.TRENDING_STREAKS_JOB_SQL),
+    (trends.tag_suggestions_job, trends.TAG_SUGGESTIONS_JOB_SQL),
+    (trends.daily_totals_revisions_job, trends.DAILY_TOTALS_REVISIONS_JOB_SQL),
+    (trends.sql_row_function, trends.SQL_ROW_FUNCTION_SQL),
     (categories.category_titles_feed_by_region, categories.CATEGORY_TITLES_FEED_BY_REGION_SQL),
     (micro_batches.trailing_sum_latency, micro_batches.TRAILING_SUM_LATENCY_SQL),
     (surges.view_surge_job, surges.VIEW_SURGE_JOB_SQL),
@@ -71,3 +77,22 @@ def test_surges_do_not_depend_on_batches_or_restarts(spark, sf001, scratch):
     got = spark.read.parquet(folders["out_path"]).drop("batch_id")
     assert spark.read.parquet(folders["state_path"]).select("batch_id").distinct().count() == 4
     assert_same(got, sf001, surges.VIEW_SURGE_JOB_SQL)
+
+
+def test_published_revisions_stay_as_they_are(spark, sf001, scratch):
+    stats = read_table(spark, sf001, VIDEO_STATS, "stat_id", "category_id", "views", "snapshot_time", "ingested_at")
+    revisions, table, key = trends.daily_revisions, f"{scratch}/daily", ["report_day", "category_id", "revision"]
+    insert_absent(spark, revisions(stats.where("ingested_at < '2024-02-15'")), table, key)
+    first = set(map(tuple, spark.read.parquet(table).collect()))
+    insert_absent(spark, revisions(stats), table, key)
+    then = set(map(tuple, spark.read.parquet(table).collect()))
+    assert first < then == set(map(tuple, revisions(stats).collect()))
+
+
+def test_numbers_go_on_at_the_next_tick(spark, sf001):
+    wanted = read_table(spark, sf001, "operations", "op_id").distinct().count()
+    found = sorted(map(tuple, number_source_stream(spark, sf001, rows_per_batch=700).collect()))
+    assert [r[0] for r in found] == list(range(wanted))
+    assert all(r[1] == 1704067200000 + 1000 * r[0] and 0 <= r[2] <= 100 and r[4] == 10 for r in found)
+    assert found == sorted(map(tuple, number_source_stream(spark, sf001).collect()))
+    assert len({r[3] for r in found}) > wanted * 0.99
