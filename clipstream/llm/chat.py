@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turns of one dialogue; longer conversations continue in the next part.
-PART_TURNS = 256
 SYSTEM = "system"
 
 
@@ -32,14 +30,15 @@ def _segments(message: Column, speaker: Column) -> Column:
     return F.array(piece(head, F.lit(False)), piece(F.concat(_plain(message.text), F.lit("<|end|>\n")), own))
 
 
-def rotate_perspectives(messages: DataFrame, conversation_column: str = "conv_id", turn_column: str = "turn", speaker_column: str = "role", text_column: str = "text", part_turns: int = PART_TURNS) -> DataFrame:
+def rotate_perspectives(messages: DataFrame, conversation_column: str = "conv_id", turn_column: str = "turn", speaker_column: str = "role", text_column: str = "text", part_turns: int | None = None) -> DataFrame:
     """One row per conversation, part and speaker: (conversation, part, assistant, n_turns, text, mask).
 
     ``text`` is the rendered dialogue; ``mask`` cuts it into runs (chars, learn) in order,
     ``learn`` being true for what the speaker in the assistant's place says, with its end
-    mark.  Turns are numbered; a part holds ``part_turns`` numbers, and speakers who are
-    silent in a part get no dialogue for it.  Each part begins with the system messages of
-    the parts before it, which ``n_turns`` does not count.  Repeated messages count once;
+    mark.  A dialogue holds the whole conversation, in part 0, and so fits in a task's memory
+    as it must in a row.  If ``part_turns`` is given, a part holds that many turn numbers,
+    speakers who are silent in a part get no dialogue for it, and each part begins with the
+    system messages of the parts before it, which ``n_turns`` does not count.  Repeated messages count once;
     different messages of one turn follow each other by speaker and text.  A null text is
     an empty message, a null speaker is called ``unknown``.  Messages without a turn number
     follow the last turn, by speaker and text, as turns of their own.  Messages without a
@@ -55,18 +54,21 @@ def rotate_perspectives(messages: DataFrame, conversation_column: str = "conv_id
     last = given.join(loose.select("conversation").distinct(), "conversation", "left_semi").groupBy("conversation").agg(F.coalesce(F.max("turn"), F.lit(-1)).alias("last"))
     place = F.row_number().over(Window.partitionBy("conversation").orderBy("speaker", "text"))
     placed = loose.join(last, "conversation").select("conversation", (F.col("last") + place).alias("turn"), "speaker", "text")
-    said = given.filter("turn is not null").union(placed).select("conversation", F.floor(F.col("turn") / part_turns).cast("long").alias("part"), F.struct("turn", "speaker", "text").alias("m"))
-    system = said.filter(F.col("m.speaker") == SYSTEM).select("conversation", F.col("part").alias("since"), "m")
-    later = said.select("conversation", "part").distinct().join(system, "conversation").filter("part > since").select("conversation", "part", "m")
-    # Messages are ordered by turn, so those of earlier parts come first.
-    parts = said.union(later).groupBy("conversation", "part").agg(F.sort_array(F.collect_set("m")).alias("said"))
+    part = F.floor(F.col("turn") / part_turns).cast("long") if part_turns else F.lit(0).cast("long")
+    said = given.filter("turn is not null").union(placed).select("conversation", part.alias("part"), F.struct("turn", "speaker", "text").alias("m"))
+    if part_turns:
+        system = said.filter(F.col("m.speaker") == SYSTEM).select("conversation", F.col("part").alias("since"), "m")
+        later = said.select("conversation", "part").distinct().join(system, "conversation").filter("part > since").select("conversation", "part", "m")
+        # Messages are ordered by turn, so those of earlier parts come first.
+        said = said.union(later)
+    parts = said.groupBy("conversation", "part").agg(F.sort_array(F.collect_set("m")).alias("said"))
     views = parts.select("*", F.explode(F.filter(F.array_distinct(F.col("said.speaker")), lambda s: s != SYSTEM)).alias("assistant"))
     rendered = views.withColumn("_s", F.explode(F.array(F.flatten(F.transform("said", lambda m: _segments(m, F.col("assistant")))))))
     return rendered.select(
         F.col("conversation").alias(conversation_column),
         "part",
         "assistant",
-        F.size(F.filter("said", lambda m: m.turn >= F.col("part") * part_turns)).alias("n_turns"),
+        F.size(F.filter("said", lambda m: m.turn >= F.col("part") * part_turns) if part_turns else "said").alias("n_turns"),
         F.array_join(F.col("_s.text"), "").alias("text"),
         F.transform("_s", lambda s: F.struct(F.length(s.text).alias("chars"), s.learn.alias("learn"))).alias("mask"),
     )

@@ -45,7 +45,7 @@ class Model:
 def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of a text's letter n-grams and their counts; none for a text without letters."""
     letters = _NO_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    if not any(map(str.isalpha, letters)):
         return np.zeros(0, np.int32), np.zeros(0, np.int32)
     counts = np.zeros(1 << BITS, np.int64)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le"), np.uint32)
@@ -112,8 +112,12 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     n_docs, seen = seen.n[seen.bucket < 0].sum(), seen[seen.bucket >= 0]
     rarity = np.full(1 << BITS, np.log(1.0 + n_docs))
     rarity[seen.bucket.to_numpy(np.int64)] = np.log((1.0 + n_docs) / (1.0 + seen.n.to_numpy(float))) + 0.1
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "id"), "id"))
-    chosen = staged(rows.select("id", "lang", place.alias("place")).filter(F.col("place") <= sample).select(F.col("id").alias("_id"), "place"), "language-sample")
+    chosen = rows.select("id", "lang", F.pmod(F.xxhash64("id"), F.lit(100)).alias("part"))
+    # First the sample of each of a hundred parts, then of all, so that no task gets what every task chose for a language.
+    for group in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64(F.lit(seed), "id"), "id"))
+        chosen = chosen.withColumn("place", place).filter(F.col("place") <= sample)
+    chosen = staged(chosen.select(F.col("id").alias("_id"), "place"), "language-sample")
     found = rows.join(chosen, F.col("id") == F.col("_id")).select("lang", "place", "text").mapInArrow(_sample_features, "lang string, place int, buckets array<int>, counts array<int>").toPandas()
     found = found[found.buckets.map(len) > 0].sort_values(["place", "lang"])
     languages = sorted(found.lang.unique())

@@ -158,7 +158,8 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), fields)], [n for n, _ in fields])
 
     schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long" + ", payload binary" * payloads
-    return archives.select("path").repartition("path").mapInArrow(read, schema)
+    # With a number of its own, Spark does not merge these few bytes into one task.
+    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(read, schema)
 
 
 def archive(pages: DataFrame, date: str, **options) -> DataFrame:

@@ -162,7 +162,7 @@ def test_copyright_statements_do_not_count(spark):
 
 def test_perspectives(spark):
     said = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi <|end|>"), (1, 2, "bob", None), (1, 1, "ann", "hi <|end|>"), (1, None, "bob", "lost"), (1, 300, None, "later")]
-    found = {(r.part, r.assistant): r for r in chat.rotate_perspectives(spark.createDataFrame(said, "conv_id long, turn int, role string, text string")).collect()}
+    found = {(r.part, r.assistant): r for r in chat.rotate_perspectives(spark.createDataFrame(said, "conv_id long, turn int, role string, text string"), part_turns=256).collect()}
     assert set(found) == {(0, "ann"), (0, "bob"), (1, "unknown"), (1, "bob")}
     assert found[1, "bob"].text.endswith("<|user|>\nunknown: later<|end|>\n<|assistant|>\nlost<|end|>\n")
     ann = found[0, "ann"]
