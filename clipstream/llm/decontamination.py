@@ -2,15 +2,14 @@
 
 Both sides hash every run of k words and keep, from every window of w such hashes in a
 row, the smallest.  Two texts that share a span of k + w - 1 words share a kept hash,
-so joining the kept hashes misses no such span, at a fraction of the rows.  Each match
-says how document and item line up; along that line the words themselves are compared,
-which extends true hits and drops chance ones.
+so joining the kept hashes misses no such span, at a fraction of the rows.  Every shared
+hash is then extended: the windows of words around it in the document are looked up among
+the windows of the items, word for word, which finds true hits and drops chance ones.
+Each step grows with the length of the texts, however often these repeat themselves.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from clipstream.llm.shared import bind, indexes, lower_ascii, staged, words
 
 #: Everything in ASCII but letters and digits separates words.
 SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+KEY = ["_key", "_twin"]
 
 
 def tokens(text: Column) -> Column:
@@ -25,32 +25,70 @@ def tokens(text: Column) -> Column:
     return words(lower_ascii(text), SEPARATORS)
 
 
-def winnowed(text_words: Column, span: int) -> Column:
-    """Kept hashes (span, hash, at) such that equal runs of ``span`` words keep an equal hash."""
-    k = (span + 1) // 2
-    w = span - k + 1
+def winnowed(text_words: Column, spans: list[int]) -> Column:
+    """Kept hashes (span, hash, at) such that equal runs of ``span`` words keep an equal hash, for each of ``spans``."""
+
+    def kept(word_hashes: Column, span: int) -> Column:
+        k = (span + 1) // 2
+        w = span - k + 1
+
+        def smallest(hashes: Column, i: Column) -> Column:
+            return bind(F.slice(hashes, i, w), lambda part: i + F.array_position(part, F.array_min(part)).cast("int") - 1)
+
+        def marks(hashes: Column) -> Column:
+            places = F.array_distinct(F.transform(indexes(1, F.size(hashes) - w + 1), lambda i: smallest(hashes, i)))
+            return F.transform(places, lambda p: F.struct(F.lit(span).alias("span"), F.get(hashes, p - 1).alias("hash"), p.alias("at")))
+
+        return bind(F.transform(indexes(1, F.size(word_hashes) - k + 1), lambda i: F.xxhash64(F.slice(word_hashes, i, k))), marks)
+
+    return bind(F.transform(text_words, lambda word: F.xxhash64(word)), lambda h: F.concat(*[kept(h, s) for s in spans]))
 
-    def smallest(hashes: Column, i: Column) -> Column:
-        return bind(F.slice(hashes, i, w), lambda part: i + F.array_position(part, F.array_min(part)).cast("int") - 1)
 
-    def kept(hashes: Column) -> Column:
-        places = F.array_distinct(F.transform(indexes(1, F.size(hashes) - w + 1), lambda i: smallest(hashes, i)))
-        return F.transform(places, lambda p: F.struct(F.lit(span).alias("span"), F.get(hashes, p - 1).alias("hash"), p.alias("at")))
+def _window(text_words: Column, start: Column, span: Column) -> Column:
+    """``span`` words from ``start`` on as one string; words hold no spaces, so equal strings are equal words."""
+    return F.array_join(F.slice(text_words, start, span), " ")
 
-    return bind(text_words, lambda t: bind(F.transform(indexes(1, F.size(t) - k + 1), lambda i: F.xxhash64(F.slice(t, i, k))), kept))
 
+def _windows_around(text_words: Column, marks: Column, window_words: int) -> Column:
+    """Each window (start, span, window) of a text that holds one of ``marks``, once."""
+    base = window_words + 1
 
-def _matched(doc: Column, lined_up: Column) -> Column:
-    """Of items lined up with a document: (item_id, start, end) of each window of words that is equal."""
+    def starts(mark: Column) -> Column:
+        furthest = mark.at - F.floor(mark.span / 2).cast("int")
+        found = indexes(F.greatest(furthest, F.lit(1)), F.least(mark.at, F.size(text_words) - mark.span + 1))
+        return F.transform(found, lambda i: i.cast("long") * base + mark.span)
 
-    def windows(c: Column) -> Column:
-        starts = F.filter(
-            indexes(1, F.size(c.words) - c.span + 1),
-            lambda i: (i + c.shift > 0) & (F.slice(doc, F.greatest(i + c.shift, F.lit(1)), c.span) == F.slice(c.words, i, c.span)),
-        )
-        return F.transform(starts, lambda i: F.struct(c.item_id.alias("item_id"), (i + c.shift).alias("start"), (i + c.shift + c.span - 1).alias("end")))
+    def window(code: Column) -> Column:
+        start, span = F.floor(code / base).cast("int"), (code % base).cast("int")
+        return F.struct(start.alias("start"), span.alias("span"), _window(text_words, start, span).alias("window"))
 
-    return F.flatten(F.transform(lined_up, windows))
+    # Start and length are one number here, because only plain values are made distinct by hashing.
+    return F.transform(F.array_distinct(F.flatten(F.transform(marks, starts))), window)
+
+
+def _verdicts(texts: DataFrame, items: DataFrame, spans: list[int], window_words: int) -> DataFrame:
+    """n_hit and items of the texts (keys, text) that hold a window of an item."""
+    item_marks = items.select(F.explode(winnowed(F.col("words"), spans)).alias("m"), "span").filter("m.span = span").select("m.span", "m.hash").distinct()
+    marks = texts.select(*KEY, F.explode(winnowed(tokens(F.col("_text")), spans)).alias("m")).select(*KEY, "m.*")
+    shared = marks.join(item_marks, ["span", "hash"], "left_semi").groupBy(*KEY).agg(F.collect_set(F.struct("span", "at")).alias("_marks"))
+    # What is shared grows with the corpus, so it is never broadcast.
+    around = texts.join(shared.hint("merge"), KEY).select(
+        *KEY, F.explode(bind(tokens(F.col("_text")), lambda t: _windows_around(t, F.col("_marks"), window_words))).alias("w")
+    )
+    distinct = around.groupBy(*KEY, "w.window", "w.span").agg(F.collect_set("w.start").alias("starts"))
+    item_windows = (
+        items.select("item_id", "span", F.explode(F.transform(indexes(1, F.size("words") - F.col("span") + 1), lambda i: _window(F.col("words"), i, F.col("span")))).alias("window"))
+        .groupBy("window", "span")
+        .agg(F.collect_set("item_id").alias("ids"))
+    )
+    hits = distinct.join(item_windows, ["window", "span"])
+    covered = F.flatten(F.transform("starts", lambda i: F.sequence(i, i + F.col("span") - 1)))
+    found = hits.select(*KEY, covered.alias("covered"), "ids").groupBy(*KEY).agg(F.collect_list("covered").alias("covered"), F.collect_set("ids").alias("ids"))
+    return found.select(
+        *KEY,
+        F.size(F.array_distinct(F.flatten("covered"))).cast("long").alias("_n_hit"),
+        F.sort_array(F.array_distinct(F.flatten("ids"))).alias("_items"),
+    )
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", window_words: int = 10) -> DataFrame:
@@ -70,33 +108,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
         "items",
     )
     spans = sorted(r.span for r in items.select("span").distinct().collect())
-    added = ["n_words", "n_hit", "items", "contaminated"]
-    key = [F.col(id_column).alias("_id"), F.xxhash64(text_column).alias("_digest")]
-    own = docs.select(*[c for c in docs.columns if c not in added])
+    own = docs.select(*[c for c in docs.columns if c not in ["n_words", "n_hit", "items", "contaminated"]])
+    key = [F.xxhash64(F.lit(seed), id_column, text_column).alias(name) for seed, name in enumerate(KEY)]
+    n_words = F.size(tokens(F.col(text_column))).cast("long")
     if not spans:
-        lined_up = own.select(*key).limit(0).withColumn("_found", F.array().cast("array<struct<item_id:string,span:int,shift:int,words:array<string>>>"))
-    else:
-        marks = [items.filter(F.col("span") == s).select("item_id", "words", F.explode(winnowed(F.col("words"), s)).alias("m")) for s in spans]
-        item_marks = staged(reduce(DataFrame.union, marks).select("item_id", "words", "m.span", "m.hash", F.col("m.at").alias("item_at")), "item-marks")
-        doc_marks = own.select(*key, F.explode(bind(tokens(F.col(text_column)), lambda t: F.concat(*[winnowed(t, s) for s in spans]))).alias("m")).select("_id", "_digest", "m.*")
-        found = doc_marks.join(item_marks, ["span", "hash"]).select("_id", "_digest", F.struct("item_id", "span", (F.col("at") - F.col("item_at")).alias("shift"), "words").alias("c"))
-        lined_up = staged(found.groupBy("_id", "_digest").agg(F.collect_set("c").alias("_found")), "lined-up")
-    # What lines up grows with the corpus, so it is never broadcast.
-    right = lined_up.hint("merge").select(F.col("_id").alias("_rid"), F.col("_digest").alias("_rdigest"), "_found")
-    joined = own.join(right, F.col(id_column).eqNullSafe(F.col("_rid")) & (F.xxhash64(text_column) == F.col("_rdigest")), "left")
-    none = F.array().cast("array<struct<item_id:string,start:int,end:int>>")
-    verdict = bind(
-        tokens(F.col(text_column)),
-        lambda t: F.struct(F.size(t).cast("long").alias("n_words"), F.when(F.col("_found").isNull(), none).otherwise(_matched(t, F.col("_found"))).alias("hits")),
-    )
-    judged = joined.select(*[F.col(c) for c in own.columns], F.explode(F.array(verdict)).alias("_v"))
-    covered = F.array_distinct(F.flatten(F.transform(F.col("_v.hits"), lambda h: F.sequence(h.start, h.end))))
+        none = F.array().cast("array<string>")
+        return own.select("*", n_words.alias("n_words"), F.lit(0).cast("long").alias("n_hit"), none.alias("items"), F.lit(False).alias("contaminated"))
+    # Copies of a row share their key, so one of them is judged for all.
+    texts = own.select(*key, F.col(text_column).alias("_text"))
+    verdicts = _verdicts(texts, items, spans, window_words)
+    judged = own.select("*", n_words.alias("_n_words"), *key).join(verdicts.hint("merge"), KEY, "left")
     return judged.select(
         *own.columns,
-        F.col("_v.n_words").alias("n_words"),
-        F.size(covered).cast("long").alias("n_hit"),
-        F.sort_array(F.array_distinct(F.col("_v.hits.item_id"))).alias("items"),
-        (F.size("_v.hits") > 0).alias("contaminated"),
+        F.col("_n_words").alias("n_words"),
+        F.coalesce("_n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("_items", F.array().cast("array<string>")).alias("items"),
+        F.col("_n_hit").isNotNull().alias("contaminated"),
     )
 
 

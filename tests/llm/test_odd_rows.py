@@ -64,6 +64,14 @@ def test_contamination(spark, docs):
     assert decontamination.decontaminate(docs, items).columns == docs.columns
 
 
+def test_contamination_of_texts_that_repeat_themselves(spark):
+    long, other = "la " * 100_000, "do re mi " * 20_000
+    docs = spark.createDataFrame([(1, long), (2, other + "fa " * 12), (3, "la " * 9)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "la " * 1000), ("b", "re mi do " * 300), ("c", "fa"), ("d", "mi fa")], "item_id string, text string")
+    found = {tuple(map(str, r)) for r in decontamination.find_contamination(docs, items).select("doc_id", "n_words", "n_hit", "items").collect()}
+    assert found == {("1", "100000", "100000", "['a']"), ("2", "60012", "60012", "['b', 'c', 'd']"), ("3", "9", "0", "[]")}
+
+
 def test_quality(docs):
     found = quality_rules.keep_good_documents(docs)
     assert found.columns == docs.columns and {r.doc_id for r in found.collect()} <= {1, 4}
