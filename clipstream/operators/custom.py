@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from clipstream.operators.windows import DEFAULT_BUCKET_MS, drop_copies_in_buckets
+from clipstream.operators.windows import DEFAULT_BUCKET_MS, drop_copies_in_buckets, in_buckets
 
 # A task emits its partials early once it holds this many distinct keys, which
 # bounds its memory; the merge step accepts any number of partials per key.
@@ -245,7 +245,7 @@ def apply_to_trailing_frames(
     if dedup_key is not None:
         copies = drop_copies_in_buckets(copies, dedup_key, group_cols)
     else:
-        copies = copies.repartition(*[F.col(c) for c in group_cols])
+        copies = in_buckets(copies, group_cols)
     ordered = copies.sortWithinPartitions(*group_cols, *order)
 
     def frames_of(group: pd.DataFrame, out: dict) -> None:
