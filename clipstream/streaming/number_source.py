@@ -11,16 +11,19 @@ from clipstream.sources.tables import OPERATIONS, read_table
 from clipstream.streaming.jobs import run_until
 
 START_MS, TICK_MS = 1704067200000, 1000
+TICKS_PER_TASK = 10_000
 
 
 def number_ticks(spark: SparkSession, seed: int = 42, rows_per_batch: int = 10_000) -> DataFrame:
     """Ticks numbered from 0 with a number from each generator, ``rows_per_batch`` of them per micro-batch.
 
     The numbers depend on the seed and the tick alone, and the stream's offset is the
-    next tick, so a restart goes on where the job stopped.
+    next tick, so a restart goes on where the job stopped.  A task, and so a file where ticks
+    are written, gets up to ``TICKS_PER_TASK`` of them.
     """
-    seq = F.col("value")
-    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load().select(
+    seq, tasks = F.col("value"), -(-rows_per_batch // TICKS_PER_TASK)
+    source = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).option("numPartitions", tasks)
+    return source.load().select(
         seq.alias("seq"),
         (F.lit(START_MS) + seq * TICK_MS).alias("ts_ms"),
         seeded_uniform_int(seq, 0, 100, seed).cast("int").alias("bounded_int"),

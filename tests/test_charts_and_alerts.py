@@ -96,3 +96,9 @@ def test_numbers_go_on_at_the_next_tick(spark, sf001):
     assert all(r[1] == 1704067200000 + 1000 * r[0] and 0 <= r[2] <= 100 and r[4] == 10 for r in found)
     assert found == sorted(map(tuple, number_source_stream(spark, sf001).collect()))
     assert len({r[3] for r in found}) > wanted * 0.99
+
+
+def test_each_small_batch_of_numbers_is_one_file(spark, sf001):
+    wanted = read_table(spark, sf001, "operations", "op_id").distinct().count()
+    files = number_source_stream(spark, sf001, rows_per_batch=300).select(F.input_file_name(), "seq").groupBy("input_file_name()").agg(F.min("seq").alias("first"))
+    assert sorted(r["first"] for r in files.collect()) == list(range(0, wanted, 300))
